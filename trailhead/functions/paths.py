@@ -55,7 +55,7 @@ def first_iso_date(text) -> Column:
     """The first ``YYYY-MM-DD`` in ``text`` that is a real calendar date, else null."""
     candidates = F.regexp_extract_all(_c(text), F.lit(r"(\d{4}-\d{2}-\d{2})"), 1)
     dates = F.transform(candidates, lambda s: F.try_to_date(s, "yyyy-MM-dd"))
-    return F.element_at(F.filter(dates, lambda d: d.isNotNull()), 1)
+    return F.try_element_at(F.filter(dates, lambda d: d.isNotNull()), F.lit(1))
 
 
 def yymmdd_date(text) -> Column:
