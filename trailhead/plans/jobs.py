@@ -171,7 +171,8 @@ def project_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_points(spark: SparkSession, root: str) -> DataFrame:
-    return grid.dedupe_points(points.unique_points(_t(spark, root, "track_points")))
+    """Whole repeated rows stay in, so ``n_copies`` counts every stored copy."""
+    return grid.dedupe_points(_t(spark, root, "track_points"))
 
 
 def grid_density(spark: SparkSession, root: str) -> DataFrame:
