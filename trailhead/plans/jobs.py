@@ -483,6 +483,8 @@ def convert_corpus_to_csv(spark: SparkSession, root: str) -> DataFrame:
         .sortWithinPartitions("target", order, "seq")
         .write.partitionBy("target")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out + "/csv")
     )
     return back
@@ -646,9 +648,9 @@ def points_csv_export(spark: SparkSession, root: str) -> DataFrame:
     )
     w = _t(spark, root, "waypoints").select(F.lit("waypoint").alias("kind"), "file", "seq", "lat", "lon", "ele", "time", "name")
     rows = tp.unionByName(w).withColumn("time", format_iso_utc("time"))
-    rows.write.option("header", True).option("sep", " ; ").csv(out)
-    return spark.read.schema(
-        "kind string, file string, seq bigint, lat double, lon double, ele double, time string, name string"
+    writers.verbatim_csv(rows.write).option("header", True).option("sep", " ; ").csv(out)
+    return writers.verbatim_csv(
+        spark.read.schema("kind string, file string, seq bigint, lat double, lon double, ele double, time string, name string")
     ).option("header", True).option("sep", " ; ").csv(out)
 
 

@@ -197,6 +197,15 @@ def read_line_documents(spark: SparkSession, out: str) -> DataFrame:
     return g.select("target", F.array_join(F.transform("_l", lambda s: s["value"]), "\n").alias("content"))
 
 
+def verbatim_csv(io):
+    """CSV reader or writer options that keep text exactly, leading and trailing spaces included.
+
+    Spark's CSV writer trims white space around values by default, which would alter
+    names such as waypoint labels written with padding.
+    """
+    return io.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+
+
 def write_report(df: DataFrame, out: str, sep: str = " ; ") -> str:
     """Delimited text with a header and ISO-8601 UTC times."""
     cols = []
@@ -207,7 +216,7 @@ def write_report(df: DataFrame, out: str, sep: str = " ; ") -> str:
             cols.append(F.array_join(F.col(f.name).cast("array<string>"), " ").alias(f.name))
         else:
             cols.append(F.col(f.name))
-    df.select(*cols).write.mode("errorifexists").option("header", True).option("sep", sep).csv(out)
+    verbatim_csv(df.select(*cols).write.mode("errorifexists")).option("header", True).option("sep", sep).csv(out)
     return out
 
 
