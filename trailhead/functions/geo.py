@@ -55,13 +55,27 @@ def is_finite(v) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
 
-def distance_m(lat1, lon1, lat2, lon2) -> Column:
-    """Surface distance on the WGS84 ellipsoid in metres (Andoyer-Lambert closed form).
+# Below this length the mid-latitude formula is used; it is within 0.01 mm of the geodesic there.
+SHORT_LINE_M = 1000.0
+
+
+def _mid_latitude_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column:
+    """Short-line ellipsoidal distance from the meridian and prime-vertical radii at mid-latitude.
 
-    Within about a millimetre of the geodesic over the short steps of a GPS track;
-    null if any coordinate is null, 0 for coincident points.
+    Arguments in radians. The error grows with the cube of the length: about a
+    micrometre at 20 m and 0.01 mm at 1 km on WGS84.
     """
-    p1, l1, p2, l2 = (F.radians(_c(v)) for v in (lat1, lon1, lat2, lon2))
+    e2 = EARTH_F * (2 - EARTH_F)
+    pm = (p1 + p2) / 2
+    dl = F.pmod(l2 - l1 + F.lit(math.pi), F.lit(2 * math.pi)) - F.lit(math.pi)
+    w = F.lit(1.0) - F.lit(e2) * F.pow(F.sin(pm), 2)
+    m_radius = F.lit(EARTH_A * (1 - e2)) / F.pow(w, 1.5)
+    n_radius = F.lit(EARTH_A) / F.sqrt(w)
+    return F.hypot(m_radius * (p2 - p1), n_radius * F.cos(pm) * dl)
+
+
+def _andoyer_lambert_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column:
+    """Ellipsoidal distance by the Andoyer-Lambert closed form (relative error about 1e-5)."""
     f_ = (p1 + p2) / 2
     g_ = (p1 - p2) / 2
     l_ = (l1 - l2) / 2
@@ -76,7 +90,19 @@ def distance_m(lat1, lon1, lat2, lon2) -> Column:
     h1 = F.try_divide(F.lit(3.0) * r - F.lit(1.0), F.lit(2.0) * c)
     h2 = F.try_divide(F.lit(3.0) * r + F.lit(1.0), F.lit(2.0) * s)
     dist = d * (F.lit(1.0) + F.lit(EARTH_F) * h1 * sf2 * cg2 - F.lit(EARTH_F) * h2 * cf2 * sg2)
-    return F.when(s.isNull(), F.lit(None).cast("double")).when(s == 0, F.lit(0.0)).otherwise(dist)
+    return F.when(s == 0, F.lit(0.0)).otherwise(dist)
+
+
+def distance_m(lat1, lon1, lat2, lon2) -> Column:
+    """Surface distance on the WGS84 ellipsoid in metres; null if any coordinate is null.
+
+    Lines under ``SHORT_LINE_M`` (GPS steps, waypoint neighbours) use the mid-latitude
+    formula, within 0.01 mm of the geodesic; longer lines use Andoyer-Lambert,
+    within about 1e-5 of their length.
+    """
+    p1, l1, p2, l2 = (F.radians(_c(v)) for v in (lat1, lon1, lat2, lon2))
+    short = _mid_latitude_m(p1, l1, p2, l2)
+    return F.when(short < F.lit(SHORT_LINE_M), short).otherwise(_andoyer_lambert_m(p1, l1, p2, l2))
 
 
 def ecef_unit_cube(lat, lon, side_m: float) -> tuple[Column, Column, Column]:

@@ -92,15 +92,21 @@ def daily_fix_counts(fixes: DataFrame) -> DataFrame:
 
 
 def history_profile(fixes: DataFrame) -> DataFrame:
-    """Per subject: min, quartiles (linear interpolation), mean and max of fix dates, and activity types."""
-    dn = F.unix_date("day").cast("double")
-    per = fixes.groupBy("subject").agg(
-        F.count(F.lit(1)).alias("n_fixes"),
+    """Per subject: min, quartiles (linear interpolation), mean and max of fix dates, and activity types.
+
+    Fixes are first counted per (subject, day) with a map-side combine; the exact
+    quantiles then run over those day counts as frequencies, so a subject holding
+    most of the history costs one row per day, never one buffer entry per fix.
+    """
+    per_day = fixes.groupBy("subject", F.unix_date("day").cast("double").alias("dn")).agg(F.count(F.lit(1)).alias("n"))
+    dn, n = F.col("dn"), F.col("n")
+    per = per_day.groupBy("subject").agg(
+        F.sum(n).alias("n_fixes"),
         F.min(dn).alias("min_day"),
-        F.percentile(dn, F.lit(0.25)).alias("q1_day"),
-        F.percentile(dn, F.lit(0.5)).alias("median_day"),
-        F.percentile(dn, F.lit(0.75)).alias("q3_day"),
-        F.avg(dn).alias("mean_day"),
+        F.percentile(dn, F.lit(0.25), n).alias("q1_day"),
+        F.percentile(dn, F.lit(0.5), n).alias("median_day"),
+        F.percentile(dn, F.lit(0.75), n).alias("q3_day"),
+        (F.sum(dn * n) / F.sum(n)).alias("mean_day"),
         F.max(dn).alias("max_day"),
     )
     types = (
