@@ -479,14 +479,17 @@ def convert_corpus_to_csv(spark: SparkSession, root: str) -> DataFrame:
     order = F.create_map(F.lit("waypoint"), F.lit(0), F.lit("route"), F.lit(1), F.lit("track"), F.lit(2))[F.col("kind")]
     (
         back.withColumn("time", format_iso_utc("time"))
-        .repartition("target")
-        .sortWithinPartitions("target", order, "seq")
-        .write.partitionBy("target")
+        .withColumn("doc", writers.document_key(F.col("target")))
+        .repartition("doc")
+        .sortWithinPartitions("doc", order, "seq")
+        .drop("target")
+        .write.partitionBy("doc")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(out + "/csv")
     )
+    writers.write_document_index(back, out + "/csv")
     return back
 
 
