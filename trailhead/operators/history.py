@@ -53,12 +53,16 @@ def activity_observations(rows: DataFrame) -> DataFrame:
 def label_activity(fixes: DataFrame, tolerance_s: float = TOLERANCE_S) -> DataFrame:
     """Each fix with ``main_activity`` (nearest same-day observation within tolerance) and ``gap_s``.
 
-    Observations are those carried by the given fixes. The earlier observation wins
-    a tie; exactly ``tolerance_s`` still matches; a day without observations gives
+    Observations are those carried by the given fixes, one per subject and instant
+    (the smallest label when several differ). The earlier observation wins a tie;
+    exactly ``tolerance_s`` still matches; a day without observations gives
     ``UNKNOWN`` and a null gap.
     """
-    obs = activity_observations(fixes).select(
-        "subject", F.col("obs_time").alias("time"), F.to_date("obs_time").alias("day"), F.col("activity").alias("_label")
+    obs = (
+        activity_observations(fixes)
+        .groupBy("subject", "obs_time")
+        .agg(F.min("activity").alias("_label"))
+        .select("subject", F.col("obs_time").alias("time"), F.to_date("obs_time").alias("day"), "_label")
     )
     f = fixes.withColumn("_kind", F.lit(1)).withColumn("_fid", F.monotonically_increasing_id())
     o = obs.withColumn("_kind", F.lit(0))
@@ -109,8 +113,11 @@ def history_profile(fixes: DataFrame) -> DataFrame:
         (F.sum(dn * n) / F.sum(n)).alias("mean_day"),
         F.max(dn).alias("max_day"),
     )
+    first_types = fixes.select("subject", F.explode("activity").alias("o")).select(
+        "subject", F.get(F.col("o.activity"), 0)["type"].alias("activity")
+    )
     types = (
-        activity_observations(fixes)
+        first_types.filter(F.col("activity").isNotNull())
         .groupBy("subject")
         .agg(F.array_sort(F.collect_set("activity")).alias("activity_types"))
     )
