@@ -263,11 +263,19 @@ def chunk_history(raw: DataFrame, out: str, n: int = 10_000) -> DataFrame:
     return back.groupBy("_f").agg(F.count(F.lit(1)).alias("n_records")).select("n_records")
 
 
+# Rows of the long layer table written per task when grid layers are saved.
+LAYER_ROWS_PER_TASK = 4_000_000
+
+
 def write_grid_layers(grid: DataFrame, out: str) -> str:
     """One layer per cohort, period, resolution and measure, replacing a layer of the same name.
 
     Layers are Parquet partitions ``cohort=<c>/layer=<name>``, written with dynamic partition
-    overwrite so a rerun replaces exactly the layers it produces.
+    overwrite so a rerun replaces exactly the layers it produces. Rows are range-partitioned
+    on ``(cohort, layer, ix, iy)`` into at most about ``LAYER_ROWS_PER_TASK`` rows per task
+    (and no fewer tasks than the cluster's default parallelism): a fine
+    all-time layer spreads over as many tasks as its size needs, while small coarse layers
+    share one task and one file.
     """
     from trailhead.functions.paths import layer_name
 
@@ -286,7 +294,9 @@ def write_grid_layers(grid: DataFrame, out: str) -> str:
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        long.repartition("cohort", "layer").write.mode("overwrite").partitionBy("cohort", "layer").parquet(out)
+        n = max(spark.sparkContext.defaultParallelism, -(-grid.count() * 3 // LAYER_ROWS_PER_TASK))
+        ranged = long.repartitionByRange(n, "cohort", "layer", "ix", "iy")
+        ranged.write.mode("overwrite").partitionBy("cohort", "layer").parquet(out)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     return out
