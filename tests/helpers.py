@@ -69,3 +69,54 @@ def offset(lat, lon, north_m, east_m):
     """A point about ``north_m`` and ``east_m`` metres from (lat, lon), on a local sphere."""
     r = 6371008.8
     return lat + math.degrees(north_m / r), lon + math.degrees(east_m / (r * math.cos(math.radians(lat))))
+
+
+def mercator(lat, lon):
+    """Web Mercator metres of a WGS84 point."""
+    return WGS84_A * math.radians(lon), WGS84_A * math.log(math.tan(math.pi / 4 + math.radians(lat) / 2))
+
+
+def _crosses(ring, x, y):
+    inside = False
+    for (ax, ay), (bx, by) in zip(ring, ring[1:] + ring[:1]):
+        if (ay > y) != (by > y) and x < (bx - ax) * (y - ay) / (by - ay) + ax:
+            inside = not inside
+    return inside
+
+
+def _on_edge(ring, x, y, eps=1e-6):
+    for (ax, ay), (bx, by) in zip(ring, ring[1:] + ring[:1]):
+        length = math.hypot(bx - ax, by - ay)
+        cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+        if (min(ax, bx) - eps <= x <= max(ax, bx) + eps and min(ay, by) - eps <= y <= max(ay, by) + eps
+                and abs(cross) <= eps * max(length, 1e-12)):
+            return True
+    return False
+
+
+def load_regions(path: str):
+    """(region_idx, name, polygons in Mercator metres) of a regions table, in priority order."""
+    import pandas as pd
+
+    rg = pd.read_parquet(path).sort_values("region_idx")
+    return [
+        (int(r.region_idx), r.name, [[[mercator(v["lat"], v["lon"]) for v in ring] for ring in poly] for poly in r.polygons])
+        for r in rg.itertuples()
+    ]
+
+
+def region_of(regions, lat, lon):
+    """(region_idx, name) of the highest-priority region containing the point, boundary inside, holes outside."""
+    if lat is None or lon is None or math.isnan(lat) or math.isnan(lon):
+        return None, None
+    x, y = mercator(lat, lon)
+    best = (None, None)
+    for idx, name, polys in regions:
+        for poly in polys:
+            outer, holes = poly[0], poly[1:]
+            if (_crosses(outer, x, y) or _on_edge(outer, x, y)) and not any(
+                _crosses(hh, x, y) and not _on_edge(hh, x, y) for hh in holes
+            ):
+                best = (idx, name)
+                break
+    return best

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import re
 
@@ -11,62 +10,18 @@ import pytest
 
 from trailhead.plans import jobs
 
-A = 6378137.0
-
-
-def _merc(lat, lon):
-    return A * math.radians(lon), A * math.log(math.tan(math.pi / 4 + math.radians(lat) / 2))
-
-
-def _crosses(ring, x, y):
-    inside = False
-    for (ax, ay), (bx, by) in zip(ring, ring[1:] + ring[:1]):
-        if (ay > y) != (by > y) and x < (bx - ax) * (y - ay) / (by - ay) + ax:
-            inside = not inside
-    return inside
-
-
-def _on_edge(ring, x, y, eps=1e-6):
-    for (ax, ay), (bx, by) in zip(ring, ring[1:] + ring[:1]):
-        length = math.hypot(bx - ax, by - ay)
-        cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
-        if (min(ax, bx) - eps <= x <= max(ax, bx) + eps and min(ay, by) - eps <= y <= max(ay, by) + eps
-                and abs(cross) <= eps * max(length, 1e-12)):
-            return True
-    return False
-
+from helpers import load_regions, region_of
 
 @pytest.fixture(scope="module")
 def regions(data_dir):
-    rg = pd.read_parquet(os.path.join(data_dir, "sf0.001", "regions.parquet")).sort_values("region_idx")
-    out = []
-    for r in rg.itertuples():
-        polys = [[[_merc(v["lat"], v["lon"]) for v in ring] for ring in poly] for poly in r.polygons]
-        out.append((int(r.region_idx), r.name, polys))
-    return out
-
-
-def _region_of(regions, lat, lon):
-    if lat is None or lon is None or pd.isna(lat) or pd.isna(lon):
-        return None, None
-    x, y = _merc(lat, lon)
-    best = (None, None)
-    for idx, name, polys in regions:
-        for poly in polys:
-            outer, holes = poly[0], poly[1:]
-            if (_crosses(outer, x, y) or _on_edge(outer, x, y)) and not any(
-                _crosses(h, x, y) and not _on_edge(h, x, y) for h in holes
-            ):
-                best = (idx, name)
-                break
-    return best
+    return load_regions(os.path.join(data_dir, "sf0.001", "regions.parquet"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_assign_regions_and_counts(spark, data_dir, regions, folder):
     path = os.path.join(data_dir, folder)
     wp = pd.read_parquet(os.path.join(path, "waypoints.parquet"))
-    want = {(r.file, r.seq): _region_of(regions, r.lat, r.lon) for r in wp.itertuples()}
+    want = {(r.file, r.seq): region_of(regions, r.lat, r.lon) for r in wp.itertuples()}
     got = {(r.file, r.seq): (r.region_idx, r.region) for r in jobs.assign_regions(spark, path).collect()}
     assert got == want
     counts = {}
@@ -84,7 +39,7 @@ def test_region_membership_and_link_targets(spark, data_dir, regions):
     tp = tp[tp.lat.notna() & tp.lon.notna()]
     tally = {}
     for r in tp.itertuples():
-        name = _region_of(regions, r.lat, r.lon)[1] or "Other"
+        name = region_of(regions, r.lat, r.lon)[1] or "Other"
         tally[(r.file, name)] = tally.get((r.file, name), 0) + 1
     totals = tp.groupby("file").size().to_dict()
     got = {(r.file, r.region): r for r in jobs.region_membership(spark, path).collect()}
