@@ -4,7 +4,9 @@ The nearest-observation match is an as-of join in both directions. Fixes and
 observations of one subject and UTC day are unioned and ordered by time; a
 running ``last(ignorenulls)`` finds the latest observation at or before each fix,
 a running ``first(ignorenulls)`` the earliest at or after it. The window is keyed
-by subject *and day*, so a subject holding most rows is still split by day.
+by subject, day *and minute*, so even one subject-day holding most rows is spread
+over many tasks; a table with one row per non-empty minute carries the nearest
+observations across minute edges.
 """
 
 from __future__ import annotations
@@ -13,10 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhead.functions.timefn import epoch_millis_text
+from trailhead.operators.ordered import flag_repeats
 
 MAX_LAT = 89.9999
 MAX_LON = 179.9999
 TOLERANCE_S = 180.0
+# Width of the time buckets that split one subject-day across tasks.
+BUCKET_S = 60
 UNKNOWN = "UNKNOWN"
 
 
@@ -64,16 +69,30 @@ def label_activity(fixes: DataFrame, tolerance_s: float = TOLERANCE_S) -> DataFr
         .agg(F.min("activity").alias("_label"))
         .select("subject", F.col("obs_time").alias("time"), F.to_date("obs_time").alias("day"), "_label")
     )
-    f = fixes.withColumn("_kind", F.lit(1)).withColumn("_fid", F.monotonically_increasing_id())
+    f = fixes.withColumn("_kind", F.lit(1))
     o = obs.withColumn("_kind", F.lit(0))
     u = f.unionByName(o, allowMissingColumns=True)
-    t = F.unix_micros("time")
-    u = u.withColumn("_t", t)
+    u = u.withColumn("_t", F.unix_micros("time"))
+    u = u.withColumn("_bkt", F.floor(F.col("_t") / F.lit(BUCKET_S * 1_000_000)).cast("bigint"))
     obs_point = F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("t"), F.col("_label").alias("l")))
-    w = Window.partitionBy("subject", "day").orderBy("_t", "_kind")
-    before = F.last(obs_point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first(obs_point, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
-    u = u.withColumn("_b", before).withColumn("_a", after).filter(F.col("_kind") == 1)
+    # Nearest observations inside the fix's own bucket.
+    w = Window.partitionBy("subject", "day", "_bkt").orderBy("_t", "_kind")
+    u = u.withColumn("_b", F.last(obs_point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    u = u.withColumn("_a", F.first(obs_point, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)))
+    # One row per non-empty bucket carries the nearest observations of earlier and later buckets.
+    per_bucket = u.groupBy("subject", "day", "_bkt").agg(
+        F.max(obs_point).alias("_last"), F.min(obs_point).alias("_first")
+    )
+    wb = Window.partitionBy("subject", "day").orderBy("_bkt")
+    edges = per_bucket.select(
+        "subject",
+        "day",
+        "_bkt",
+        F.last("_last", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_pb"),
+        F.first("_first", ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing)).alias("_nb"),
+    )
+    u = u.filter(F.col("_kind") == 1).join(edges, ["subject", "day", "_bkt"], "left")
+    u = u.withColumn("_b", F.coalesce("_b", "_pb")).withColumn("_a", F.coalesce("_a", "_nb"))
     gb = (F.col("_t") - F.col("_b.t")) / F.lit(1e6)
     ga = (F.col("_a.t") - F.col("_t")) / F.lit(1e6)
     use_before = F.col("_b").isNotNull() & (F.col("_a").isNull() | (gb <= ga))
@@ -82,7 +101,7 @@ def label_activity(fixes: DataFrame, tolerance_s: float = TOLERANCE_S) -> DataFr
     u = u.withColumn("gap_s", gap.cast("double")).withColumn(
         "main_activity", F.when(F.col("gap_s") <= tolerance_s, label).otherwise(F.lit(UNKNOWN))
     )
-    return u.drop("_kind", "_fid", "_t", "_b", "_a", "_label")
+    return u.drop("_kind", "_t", "_bkt", "_b", "_a", "_pb", "_nb", "_label")
 
 
 def daily_activity_counts(labelled: DataFrame) -> DataFrame:
@@ -165,13 +184,12 @@ def monthly_summary(labelled: DataFrame, anchor_lat: float = 39.95, anchor_lon:
 
 def quarantine_history(raw: DataFrame) -> DataFrame:
     """Every raw record with ``reason``: repeat, bad_time, zero_coordinate, out_of_range, or null."""
-    copy_no = F.row_number().over(Window.partitionBy(*raw.columns).orderBy(F.lit(1)))
     t = epoch_millis_text("timestampMs")
     lat, lon = F.col("latitudeE7"), F.col("longitudeE7")
     reason = (
-        F.when(F.col("_copy") > 1, "repeat")
+        F.when(F.col("_copy"), "repeat")
         .when(t.isNull(), "bad_time")
         .when((lat == 0) | (lon == 0), "zero_coordinate")
         .when((F.abs(lat) >= 899_999_000) | (F.abs(lon) >= 1_799_999_000), "out_of_range")
     )
-    return raw.withColumn("_copy", copy_no).withColumn("time", t).withColumn("reason", reason).drop("_copy")
+    return flag_repeats(raw, "_copy").withColumn("time", t).withColumn("reason", reason).drop("_copy")

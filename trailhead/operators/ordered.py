@@ -148,3 +148,24 @@ def global_rank(
 
 def valid_time_col(name: str = "time") -> Column:
     return floor_time(name)
+
+
+def flag_repeats(df: DataFrame, name: str = "_repeat", slice_rows: int = 100_000) -> DataFrame:
+    """Every row of ``df`` with boolean ``name``: false for one copy of each distinct row, true for the rest.
+
+    Whole copies are counted with a map-side combined ``groupBy`` instead of a
+    window over all columns, so a row repeated a billion times never lands in one
+    task. The repeats of a group are re-emitted in slices of ``slice_rows``, and the
+    slices are spread over tasks before they are expanded.
+    """
+    cols = df.columns
+    g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    first = g.drop("_n").withColumn(name, F.lit(False))
+    extra = g.filter(F.col("_n") > 1).withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 2) / F.lit(slice_rows))))
+    )
+    extra = extra.repartition("_slice", *cols)
+    size = F.least(F.lit(slice_rows).cast("bigint"), F.col("_n") - 1 - F.col("_slice") * F.lit(slice_rows))
+    extra = extra.withColumn("_one", F.explode(F.array_repeat(F.lit(True), size.cast("int"))))
+    repeats = extra.select(*cols, F.col("_one").alias(name))
+    return first.unionByName(repeats)

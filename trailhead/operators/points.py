@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhead.functions.geo import is_finite, mercator_x, mercator_y
 from trailhead.functions.timefn import TIME_FLOOR, floor_time, is_timed
+from trailhead.operators.ordered import flag_repeats
 
 TRACK_COLUMNS = ["file", "seq", "track_idx", "segment_idx", "time", "lat", "lon", "ele"]
 
@@ -109,12 +110,10 @@ def coordinate_problems(points: DataFrame, waypoints: DataFrame) -> DataFrame:
 
 def quarantine_points(points: DataFrame, min_points: int = 2, floor=TIME_FLOOR) -> DataFrame:
     """Every row with ``reason``: the first of repeat, no_position, no_time, fake_time, short_file; null if clean."""
-    cols = points.columns
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
     per_file = points.groupBy("file").agg(F.countDistinct("seq").alias("_nseq"))
-    tagged = points.withColumn("_copy", copy_no).join(per_file, "file", "left")
+    tagged = flag_repeats(points, "_copy").join(per_file, "file", "left")
     reason = (
-        F.when(F.col("_copy") > 1, "repeat")
+        F.when(F.col("_copy"), "repeat")
         .when(~(is_finite("lat") & is_finite("lon")), "no_position")
         .when(F.col("time").isNull(), "no_time")
         .when(F.col("time") < F.lit(floor), "fake_time")
