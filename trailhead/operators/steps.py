@@ -10,7 +10,13 @@ from trailhead.functions.timefn import TIME_FLOOR, floor_time, seconds_between
 from trailhead.operators.ordered import seq_bucket, time_order_bucket, time_order_keys, with_previous
 
 
-def with_steps(points: DataFrame, timed_only: bool = False, floor=TIME_FLOOR, bucket_seconds: int = 3600) -> DataFrame:
+def with_steps(
+    points: DataFrame,
+    timed_only: bool = False,
+    floor=TIME_FLOOR,
+    bucket_seconds: int = 3600,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Add ``dist_m``, ``dt_s`` and ``speed_kph`` from the previous point in time order.
 
     Copies of a ``(file, seq)`` collapse to one row; times before ``floor`` count as
@@ -18,6 +24,7 @@ def with_steps(points: DataFrame, timed_only: bool = False, floor=TIME_FLOOR, bu
     run across tracks and segments of a file. The first point has ``dist_m = 0`` and
     ``dt_s = 0``; ``dt_s`` is null when either time is missing and ``speed_kph`` is
     null when ``dt_s`` is 0 or null. With ``timed_only`` untimed points are dropped first.
+    Each column named in ``carry`` is also copied from the previous point as ``prev_<name>``.
     """
     p = points.withColumn("time", floor_time("time", floor))
     if timed_only:
@@ -27,7 +34,7 @@ def with_steps(points: DataFrame, timed_only: bool = False, floor=TIME_FLOOR, bu
         ["file"],
         time_order_keys("time", "seq"),
         time_order_bucket("time", "seq", seconds=bucket_seconds),
-        carry=["lat", "lon", "time"],
+        carry=["lat", "lon", "time", *carry],
         dedupe=["seq"],
     )
     prev = F.col("prev")
@@ -38,6 +45,7 @@ def with_steps(points: DataFrame, timed_only: bool = False, floor=TIME_FLOOR, bu
         .withColumn("dt_s", dt)
         .withColumn("speed_kph", F.try_divide(F.col("dist_m") * F.lit(3.6), F.col("dt_s")))
         .withColumn("prev_time", prev["time"])
+        .withColumns({f"prev_{c}": prev[c] for c in carry})
         .drop("prev")
     )
 

@@ -25,6 +25,7 @@ from trailhead.operators import (
     quality,
     regions,
     timeline,
+    totals,
     waypoints,
 )
 from trailhead.operators.steps import with_steps
@@ -95,6 +96,16 @@ def track_steps(spark: SparkSession, root: str) -> DataFrame:
     return s.select("file", "seq", "time", "dist_m", "dt_s", "speed_kph")
 
 
+def daily_track_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per track file and UTC day: points, time span, distance and moving time, the first summary a user reads."""
+    return totals.daily_track_totals(_t(spark, root, "track_points"))
+
+
+def region_time_spent(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and UTC day: seconds of recorded tracks inside the region and the files that recorded them."""
+    return totals.region_time_spent(_t(spark, root, "track_points"), _t(spark, root, "regions"))
+
+
 def distance_outliers(spark: SparkSession, root: str) -> DataFrame:
     return quality.distance_outliers(_t(spark, root, "track_points"))
 
