@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -117,45 +120,62 @@ def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return np.stack([np.cos(p) * np.cos(l_), np.cos(p) * np.sin(l_), np.sin(p)], axis=1)
 
 
-def _cross_track_km(v: np.ndarray, a: int, p: int, b: int) -> float:
-    n = np.cross(v[a], v[b])
-    norm = np.linalg.norm(n)
+def _cross_track_all(v: np.ndarray) -> np.ndarray:
+    """Cross-track km of every inner point against its two original neighbours, vectorised."""
+    a, p, b = v[:-2], v[1:-1], v[2:]
+    n = np.cross(a, b)
+    norm = np.sqrt((n * n).sum(axis=1))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        side = np.abs(np.arcsin(np.clip((n * p).sum(axis=1) / norm, -1.0, 1.0)))
+    along = np.arccos(np.clip((a * p).sum(axis=1), -1.0, 1.0))
+    return np.where(norm < 1e-15, along, side) * SPHERE_KM
+
+
+def _cross_track_km(v: list, a: int, p: int, b: int) -> float:
+    """Cross-track km of point ``p`` against the great circle through ``a`` and ``b`` (unit vectors as tuples)."""
+    ax, ay, az = v[a]
+    bx, by, bz = v[b]
+    px, py, pz = v[p]
+    nx, ny, nz = ay * bz - az * by, az * bx - ax * bz, ax * by - ay * bx
+    norm = math.sqrt(nx * nx + ny * ny + nz * nz)
     if norm < 1e-15:
-        return float(np.arccos(np.clip(np.dot(v[a], v[p]), -1.0, 1.0)) * SPHERE_KM)
-    return float(abs(np.arcsin(np.clip(np.dot(n / norm, v[p]), -1.0, 1.0))) * SPHERE_KM)
+        return math.acos(min(1.0, max(-1.0, ax * px + ay * py + az * pz))) * SPHERE_KM
+    return abs(math.asin(min(1.0, max(-1.0, (nx * px + ny * py + nz * pz) / norm)))) * SPHERE_KM
 
 
 def simplify_polyline(lat: np.ndarray, lon: np.ndarray, error_km: float) -> np.ndarray:
     """Keep-mask of greedy cross-track removal: drop the closest inner point while within tolerance.
 
     The point with the smallest distance to the great circle through its current
-    neighbours goes first (lower index on a tie); endpoints always stay.
+    neighbours goes first (lower index on a tie); endpoints always stay. A heap with
+    lazy invalidation holds the current distances, so each removal costs two updates.
     """
-    import heapq
-
     n = len(lat)
     keep = np.ones(n, dtype=bool)
     if n <= 2:
         return keep
-    v = _unit_vectors(lat, lon)
-    prev = np.arange(-1, n - 1)
-    nxt = np.arange(1, n + 1)
-    version = np.zeros(n, dtype=np.int64)
-    heap = [(_cross_track_km(v, i - 1, i, i + 1), i, 0) for i in range(1, n - 1)]
+    arr = _unit_vectors(lat, lon)
+    v = [tuple(r) for r in arr.tolist()]
+    prev = list(range(-1, n - 1))
+    nxt = list(range(1, n + 1))
+    version = [0] * n
+    alive = [True] * n
+    heap = [(d, i + 1, 0) for i, d in enumerate(_cross_track_all(arr).tolist())]
     heapq.heapify(heap)
     while heap:
         d, i, ver = heapq.heappop(heap)
-        if not keep[i] or ver != version[i]:
+        if not alive[i] or ver != version[i]:
             continue
         if d > error_km:
             break
-        keep[i] = False
+        alive[i] = False
         a, b = prev[i], nxt[i]
         nxt[a], prev[b] = b, a
         for j in (a, b):
-            if 0 < j < n - 1 and keep[j]:
+            if 0 < j < n - 1 and alive[j]:
                 version[j] += 1
-                heapq.heappush(heap, (_cross_track_km(v, prev[j], j, nxt[j]), j, int(version[j])))
+                heapq.heappush(heap, (_cross_track_km(v, prev[j], j, nxt[j]), j, version[j]))
+    keep[:] = alive
     return keep
 
 

@@ -240,11 +240,15 @@ def write_report(df: DataFrame, out: str, sep: str = " ; ") -> str:
 def write_daily_history(fixes: DataFrame, out: str) -> DataFrame:
     """One time-sorted Parquet file per subject and UTC day under ``year=/day=/subject=`` folders.
 
-    Returns one row per written file, computed by reading the files back.
+    Returns one row per written file, computed by reading the files back. The
+    shuffle uses the session's partition count explicitly: adaptive coalescing sizes
+    partitions by bytes and would leave a few tasks to open thousands of small files
+    one after another.
     """
     d = fixes.withColumn("year", F.year("day"))
+    n = int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        d.repartition("year", "day", "subject")
+        d.repartition(n, "year", "day", "subject")
         .sortWithinPartitions("year", "day", "subject", "time")
         .write.mode("errorifexists")
         .partitionBy("year", "day", "subject")
