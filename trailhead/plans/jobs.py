@@ -491,7 +491,8 @@ def convert_corpus_to_csv(spark: SparkSession, root: str) -> DataFrame:
     (
         back.withColumn("time", format_iso_utc("time"))
         .withColumn("doc", writers.document_key(F.col("target")))
-        .repartition("doc")
+        # An explicit count: byte-sized coalescing would leave a few tasks writing every document.
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc")
         .sortWithinPartitions("doc", order, "seq")
         .drop("target")
         .write.partitionBy("doc")
