@@ -55,23 +55,35 @@ def is_finite(v) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
 
-# Below this length the mid-latitude formula is used; it is within 0.01 mm of the geodesic there.
+# Below this length the chord formula is used; it is within a micrometre of the geodesic there.
 SHORT_LINE_M = 1000.0
+# Mean Earth radius (metres), used only in the tiny chord-to-arc correction.
+MEAN_RADIUS_M = 6371008.8
 
 
-def _mid_latitude_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column:
-    """Short-line ellipsoidal distance from the meridian and prime-vertical radii at mid-latitude.
+def _ellipsoid_xyz(p: Column, l_: Column) -> tuple[Column, Column, Column]:
+    """Earth-centred coordinates in metres of a point on the WGS84 surface (radians in)."""
+    e2 = EARTH_F * (2 - EARTH_F)
+    n_radius = F.lit(EARTH_A) / F.sqrt(F.lit(1.0) - F.lit(e2) * F.pow(F.sin(p), 2))
+    return (
+        n_radius * F.cos(p) * F.cos(l_),
+        n_radius * F.cos(p) * F.sin(l_),
+        n_radius * F.lit(1 - e2) * F.sin(p),
+    )
+
 
-    Arguments in radians. The error grows with the cube of the length: about a
-    micrometre at 20 m and 0.01 mm at 1 km on WGS84.
+def _chord_arc_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column:
+    """Short-line ellipsoidal distance: the straight 3-D chord between the surface points, lengthened to an arc.
+
+    Arguments in radians. A geodesic of length d exceeds its chord by about
+    d^3 / (24 R^2), a micrometre at 1 km, which the correction removes almost
+    entirely. Nothing depends on the latitude or on the longitude's wrap, so the
+    formula holds near the poles and across the antimeridian.
     """
-    e2 = EARTH_F * (2 - EARTH_F)
-    pm = (p1 + p2) / 2
-    dl = F.pmod(l2 - l1 + F.lit(math.pi), F.lit(2 * math.pi)) - F.lit(math.pi)
-    w = F.lit(1.0) - F.lit(e2) * F.pow(F.sin(pm), 2)
-    m_radius = F.lit(EARTH_A * (1 - e2)) / F.pow(w, 1.5)
-    n_radius = F.lit(EARTH_A) / F.sqrt(w)
-    return F.hypot(m_radius * (p2 - p1), n_radius * F.cos(pm) * dl)
+    x1, y1, z1 = _ellipsoid_xyz(p1, l1)
+    x2, y2, z2 = _ellipsoid_xyz(p2, l2)
+    chord = F.sqrt(F.pow(x2 - x1, 2) + F.pow(y2 - y1, 2) + F.pow(z2 - z1, 2))
+    return chord * (F.lit(1.0) + F.pow(chord, 2) / F.lit(24.0 * MEAN_RADIUS_M**2))
 
 
 def _andoyer_lambert_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column:
@@ -96,12 +108,12 @@ def _andoyer_lambert_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column
 def distance_m(lat1, lon1, lat2, lon2) -> Column:
     """Surface distance on the WGS84 ellipsoid in metres; null if any coordinate is null.
 
-    Lines under ``SHORT_LINE_M`` (GPS steps, waypoint neighbours) use the mid-latitude
-    formula, within 0.01 mm of the geodesic; longer lines use Andoyer-Lambert,
-    within about 1e-5 of their length.
+    Lines under ``SHORT_LINE_M`` (GPS steps, waypoint neighbours) use the 3-D chord
+    lengthened to an arc, within a micrometre of the geodesic; longer lines use
+    Andoyer-Lambert, within about 1e-5 of their length.
     """
     p1, l1, p2, l2 = (F.radians(_c(v)) for v in (lat1, lon1, lat2, lon2))
-    short = _mid_latitude_m(p1, l1, p2, l2)
+    short = _chord_arc_m(p1, l1, p2, l2)
     return F.when(short < F.lit(SHORT_LINE_M), short).otherwise(_andoyer_lambert_m(p1, l1, p2, l2))
 
 

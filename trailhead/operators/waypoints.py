@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trailhead.functions.geo import distance_m, ecef_unit_cube, is_finite
 from trailhead.functions.paths import base_name
+from trailhead.functions.timefn import floor_time
 from trailhead.operators.ordered import global_rank
 from trailhead.operators.regions import OTHER, assign_regions
 
@@ -111,6 +112,66 @@ def close_pairs(waypoints: DataFrame, radius_m: float = 10.0, round_to: int | No
     )
 
 
+VISIT_RADIUS_M = 50.0
+
+
+def waypoints_near_tracks(waypoints: DataFrame, points: DataFrame, radius_m: float = VISIT_RADIUS_M) -> DataFrame:
+    """Waypoints with a recorded track point within ``radius_m`` metres, and where and when they were visited.
+
+    Per located waypoint (each ``(file, seq)`` once): ``n_points`` and ``n_files`` of
+    located track points within the radius (inclusive, on the ellipsoid), the
+    nearest one's distance, file, seq and time (nearest first, then file and seq),
+    and the first and last time among them (times before 1971 count as missing).
+
+    Only the waypoint side is copied to its 27 neighbouring cubes; track points keep
+    their own cube, so a cube holding a large share of all points is one skewed
+    join partition that adaptive execution splits. Candidate pairs are reduced by a
+    partial aggregation inside the join's tasks and are never shuffled.
+    """
+    side = radius_m * 1.01
+    w = with_coordinates(waypoints).dropDuplicates(["file", "seq"]).select("file", "seq", "name", "lat", "lon")
+    kx, ky, kz = ecef_unit_cube(F.col("lat"), F.col("lon"), side)
+    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _NEIGHBOURS])
+    w = w.withColumn("_o", F.explode(offsets)).select(
+        F.col("file").alias("w_file"),
+        F.col("seq").alias("w_seq"),
+        F.col("name").alias("w_name"),
+        F.col("lat").alias("w_lat"),
+        F.col("lon").alias("w_lon"),
+        (kx + F.col("_o.dx")).alias("kx"),
+        (ky + F.col("_o.dy")).alias("ky"),
+        (kz + F.col("_o.dz")).alias("kz"),
+    )
+    p = points.filter(is_finite("lat") & is_finite("lon")).dropDuplicates(["file", "seq"])
+    p = p.select("file", "seq", floor_time("time").alias("time"), "lat", "lon")
+    p = p.withColumn("kx", kx).withColumn("ky", ky).withColumn("kz", kz)
+    j = w.join(p, ["kx", "ky", "kz"]).withColumn("_d", distance_m("w_lat", "w_lon", "lat", "lon"))
+    j = j.filter(F.col("_d") <= F.lit(float(radius_m)))
+    nearest = F.min_by(F.struct("_d", "file", "seq", "time"), F.struct("_d", "file", "seq"))
+    g = j.groupBy("w_file", "w_seq", "w_name", "w_lat", "w_lon").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.count_distinct("file").alias("n_files"),
+        nearest.alias("_n"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    )
+    return g.select(
+        F.col("w_file").alias("file"),
+        F.col("w_seq").alias("seq"),
+        F.col("w_name").alias("name"),
+        F.col("w_lat").alias("lat"),
+        F.col("w_lon").alias("lon"),
+        "n_points",
+        "n_files",
+        F.col("_n._d").alias("nearest_m"),
+        F.col("_n.file").alias("nearest_file"),
+        F.col("_n.seq").alias("nearest_seq"),
+        F.col("_n.time").alias("nearest_time"),
+        "first_time",
+        "last_time",
+    )
+
+
 def close_pair_file_counts(pairs: DataFrame, radius_m: float = 10.0, cross_file_only: bool = False) -> DataFrame:
     """Pairs whose names are both present and differ, counted per (file_a, file_b)."""
     kept = pairs.filter(F.col("name_a").isNotNull() & F.col("name_b").isNotNull() & (F.col("name_a") != F.col("name_b")))

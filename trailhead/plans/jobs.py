@@ -106,6 +106,11 @@ def region_time_spent(spark: SparkSession, root: str) -> DataFrame:
     return totals.region_time_spent(_t(spark, root, "track_points"), _t(spark, root, "regions"))
 
 
+def waypoints_near_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Saved waypoints that a recorded track passed within 50 m, with the nearest point and the visit times."""
+    return waypoints.waypoints_near_tracks(_t(spark, root, "waypoints"), _t(spark, root, "track_points"))
+
+
 def distance_outliers(spark: SparkSession, root: str) -> DataFrame:
     return quality.distance_outliers(_t(spark, root, "track_points"))
 
