@@ -513,7 +513,10 @@ def convert_corpus_to_csv(spark: SparkSession, root: str) -> DataFrame:
 def convert_corpus_to_kml(spark: SparkSession, root: str) -> DataFrame:
     """Every parsed GPX document as KML at its ``.kml`` path; returns element counts per target."""
     out = job_dir(spark, "convert_corpus_to_kml")
-    el = docs_src.gpx_elements(docs_src.gpx_documents(_t(spark, root, "gpx_documents"))).withColumn("target", with_suffix("path", ".kml"))
+    parsed = docs_src.gpx_elements(docs_src.gpx_documents(_t(spark, root, "gpx_documents"))).withColumn("target", with_suffix("path", ".kml"))
+    # Parse once: the writer's range sample, the documents, their index and the counts all read this table.
+    parsed.write.parquet(out + "/table")
+    el = spark.read.parquet(out + "/table")
     pts = el.filter(F.col("kind") == "waypoint").select("target", "seq", "name", "lat", "lon", "ele")
     lines = el.filter(F.col("kind") != "waypoint").withColumn(
         "group_idx", F.col("group_idx") * 2 + F.when(F.col("kind") == "track", 1).otherwise(0)
@@ -549,8 +552,13 @@ def normalize_gpx_corpus(spark: SparkSession, root: str) -> DataFrame:
     tcx = docs_src.tcx_points(d).select(
         with_suffix("file", ".gpx").alias("target"), F.lit(0).alias("track_idx"), F.lit(0).alias("segment_idx"), "seq", "lat", "lon", "ele", "time"
     ).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    tracks = trk.unionByName(kml_t).unionByName(tcx)
-    wpts = wpt.unionByName(kml_w)
+    # Parse once: the writer's range sample, the documents, their index and the counts all read these tables.
+    trk.unionByName(kml_t).unionByName(tcx).write.parquet(out + "/tracks")
+    wpt.unionByName(kml_w).write.parquet(out + "/waypoints")
+    rte.write.parquet(out + "/routes")
+    tracks = spark.read.parquet(out + "/tracks")
+    wpts = spark.read.parquet(out + "/waypoints")
+    rte = spark.read.parquet(out + "/routes")
     writers.write_line_documents(writers.gpx_lines(tracks=tracks, waypoints=wpts, routes=rte), out + "/gpx")
     counts = (
         tracks.select("target", F.lit("track").alias("k"))
