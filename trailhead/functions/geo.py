@@ -86,6 +86,24 @@ def _chord_arc_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column:
     return chord * (F.lit(1.0) + F.pow(chord, 2) / F.lit(24.0 * MEAN_RADIUS_M**2))
 
 
+def surface_xyz(lat, lon) -> tuple[Column, Column, Column]:
+    """Earth-centred coordinates in metres of a WGS84 surface point given in degrees."""
+    return _ellipsoid_xyz(F.radians(_c(lat)), F.radians(_c(lon)))
+
+
+def distance_m_xyz(a: tuple, b: tuple, lat1, lon1, lat2, lon2) -> Column:
+    """``distance_m`` when both points' :func:`surface_xyz` are already columns.
+
+    Steps along a track compute each point's coordinates once and carry them to the
+    next point, so the short-line case is a handful of subtractions and the
+    generated code of a stage stays small.
+    """
+    chord = F.sqrt(F.pow(_c(b[0]) - _c(a[0]), 2) + F.pow(_c(b[1]) - _c(a[1]), 2) + F.pow(_c(b[2]) - _c(a[2]), 2))
+    short = chord * (F.lit(1.0) + F.pow(chord, 2) / F.lit(24.0 * MEAN_RADIUS_M**2))
+    p1, l1, p2, l2 = (F.radians(_c(v)) for v in (lat1, lon1, lat2, lon2))
+    return F.when(short < F.lit(SHORT_LINE_M), short).otherwise(_andoyer_lambert_m(p1, l1, p2, l2))
+
+
 def _andoyer_lambert_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column:
     """Ellipsoidal distance by the Andoyer-Lambert closed form (relative error about 1e-5)."""
     f_ = (p1 + p2) / 2

@@ -67,16 +67,18 @@ def with_previous(
     for k, o in zip(okeys, order):
         d = d.withColumn(k, o)
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
+    if dedupe:
+        d = d.repartition(*group, _BKT).dropDuplicates([*group, _BKT, *dedupe])
+    w = Window.partitionBy(*group, _BKT).orderBy(*okeys)
+    d = d.withColumn("_in", F.lag(packed).over(w))
+    # The per-bucket last row is taken after the window, on the partitioning the window
+    # already has, so the input is shuffled once and its upstream work runs once.
     last = d.groupBy(*group, _BKT).agg(F.max_by(packed, F.struct(*okeys)).alias("_last"))
     edge = last.select(
         *group,
         _BKT,
         F.lag("_last").over(Window.partitionBy(*group).orderBy(_BKT)).alias("_edge"),
     )
-    if dedupe:
-        d = d.repartition(*group, _BKT).dropDuplicates([*group, _BKT, *dedupe])
-    w = Window.partitionBy(*group, _BKT).orderBy(*okeys)
-    d = d.withColumn("_in", F.lag(packed).over(w))
     out = d.join(edge, [*group, _BKT], "left").withColumn("prev", F.coalesce("_in", "_edge"))
     return out.drop("_in", "_edge", _BKT, *okeys)
 

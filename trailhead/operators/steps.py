@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhead.functions.geo import distance_m
+from trailhead.functions.geo import distance_m_xyz, surface_xyz
 from trailhead.functions.timefn import TIME_FLOOR, floor_time, seconds_between
 from trailhead.operators.ordered import seq_bucket, time_order_bucket, time_order_keys, with_previous
 
@@ -29,16 +29,23 @@ def with_steps(
     p = points.withColumn("time", floor_time("time", floor))
     if timed_only:
         p = p.filter(F.col("time").isNotNull())
+    # Each point's surface coordinates are computed once, before the shuffle, and
+    # carried to the next point with its position.
+    x, y, z = surface_xyz("lat", "lon")
+    p = p.withColumns({"_sx": x, "_sy": y, "_sz": z})
     out = with_previous(
         p,
         ["file"],
         time_order_keys("time", "seq"),
         time_order_bucket("time", "seq", seconds=bucket_seconds),
-        carry=["lat", "lon", "time", *carry],
+        carry=["lat", "lon", "time", "_sx", "_sy", "_sz", *carry],
         dedupe=["seq"],
     )
     prev = F.col("prev")
-    dist = F.when(prev.isNull(), F.lit(0.0)).otherwise(distance_m(prev["lat"], prev["lon"], "lat", "lon"))
+    step = distance_m_xyz(
+        (prev["_sx"], prev["_sy"], prev["_sz"]), ("_sx", "_sy", "_sz"), prev["lat"], prev["lon"], "lat", "lon"
+    )
+    dist = F.when(prev.isNull(), F.lit(0.0)).otherwise(step)
     dt = F.when(prev.isNull(), F.lit(0.0)).otherwise(seconds_between("time", prev["time"]))
     return (
         out.withColumn("dist_m", dist)
@@ -46,7 +53,7 @@ def with_steps(
         .withColumn("speed_kph", F.try_divide(F.col("dist_m") * F.lit(3.6), F.col("dt_s")))
         .withColumn("prev_time", prev["time"])
         .withColumns({f"prev_{c}": prev[c] for c in carry})
-        .drop("prev")
+        .drop("prev", "_sx", "_sy", "_sz")
     )
 
 

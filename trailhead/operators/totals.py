@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhead.functions.geo import is_finite
+from trailhead.functions.timefn import is_timed
 from trailhead.operators.quality import GAP_S, JUMP_M
 from trailhead.operators.regions import OTHER, assign_regions
 from trailhead.operators.steps import with_steps
@@ -57,7 +58,7 @@ def region_time_spent(points: DataFrame, regions: DataFrame, pause_s: float = GA
     region, both fall on the same UTC day, and it lasts more than zero and at
     most ``pause_s`` seconds.
     """
-    located = points.filter(is_finite("lat") & is_finite("lon"))
+    located = points.filter(is_finite("lat") & is_finite("lon") & is_timed("time"))
     tagged = assign_regions(located, regions, other=OTHER)
     s = with_steps(tagged, timed_only=True, carry=("region",))
     inside = _moving(pause_s) & (F.col("prev_region") == F.col("region"))
