@@ -78,31 +78,46 @@ def prepare_waypoints(waypoints: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
+# The own cube and the 13 neighbours whose offset is lexicographically positive: every
+# pair of adjacent cubes is then met from exactly one side.
+_FORWARD = [o for o in _NEIGHBOURS if o >= (0, 0, 0)]
+_PAIR_COLS = ["file", "seq", "name", "time", "ele", "lat", "lon"]
 
 
 def close_pairs(waypoints: DataFrame, radius_m: float = 10.0, round_to: int | None = 3) -> DataFrame:
     """Unordered waypoint pairs (a < b by file, seq) strictly closer than ``radius_m`` on the ellipsoid.
 
-    Points are bucketed in cubes of side 1.01 x radius on a sphere; one side is
-    expanded to its 27 neighbouring cubes and equi-joined to the other, so the
-    distance test runs only on nearby candidates (no cross product).
+    Points are bucketed in cubes of side 1.01 x radius on a sphere. One side is
+    copied to its own cube and the 13 forward neighbours only and equi-joined to the
+    other, so each pair of nearby points meets once (no cross product, and half
+    the copies of a full 27-cube neighbourhood). A match inside one cube keeps the
+    ordered half; a match across cubes is oriented so ``a`` is the smaller point.
+    Both join sides are keyed on the cube, so a crowded cube is a skewed partition
+    that adaptive execution splits on either side.
     """
     side = radius_m * 1.01
-    p = with_coordinates(waypoints).select("file", "seq", "name", "time", "ele", "lat", "lon")
+    p = with_coordinates(waypoints).select(*_PAIR_COLS)
     kx, ky, kz = ecef_unit_cube(F.col("lat"), F.col("lon"), side)
     p = p.withColumn("kx", kx).withColumn("ky", ky).withColumn("kz", kz)
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _NEIGHBOURS])
+    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _FORWARD])
     b = (
         p.withColumn("_o", F.explode(offsets))
         .withColumn("kx", F.col("kx") + F.col("_o.dx"))
         .withColumn("ky", F.col("ky") + F.col("_o.dy"))
         .withColumn("kz", F.col("kz") + F.col("_o.dz"))
+        .withColumn("_same", (F.col("_o.dx") == 0) & (F.col("_o.dy") == 0) & (F.col("_o.dz") == 0))
         .drop("_o")
     )
-    left = p.select(*[F.col(c).alias(f"{c}_a") for c in ["file", "seq", "name", "time", "ele", "lat", "lon"]], "kx", "ky", "kz")
-    right = b.select(*[F.col(c).alias(f"{c}_b") for c in ["file", "seq", "name", "time", "ele", "lat", "lon"]], "kx", "ky", "kz")
+    left = p.select(*[F.col(c).alias(f"{c}_l") for c in _PAIR_COLS], "kx", "ky", "kz")
+    right = b.select(*[F.col(c).alias(f"{c}_r") for c in _PAIR_COLS], "kx", "ky", "kz", "_same")
     j = left.join(right, ["kx", "ky", "kz"])
-    j = j.filter((F.col("file_a") < F.col("file_b")) | ((F.col("file_a") == F.col("file_b")) & (F.col("seq_a") < F.col("seq_b"))))
+    l_first = (F.col("file_l") < F.col("file_r")) | ((F.col("file_l") == F.col("file_r")) & (F.col("seq_l") < F.col("seq_r")))
+    r_first = (F.col("file_r") < F.col("file_l")) | ((F.col("file_r") == F.col("file_l")) & (F.col("seq_r") < F.col("seq_l")))
+    j = j.filter(l_first | (~F.col("_same") & r_first))
+    j = j.select(
+        *[F.when(l_first, F.col(f"{c}_l")).otherwise(F.col(f"{c}_r")).alias(f"{c}_a") for c in _PAIR_COLS],
+        *[F.when(l_first, F.col(f"{c}_r")).otherwise(F.col(f"{c}_l")).alias(f"{c}_b") for c in _PAIR_COLS],
+    )
     d = distance_m("lat_a", "lon_a", "lat_b", "lon_b")
     j = j.withColumn("_d", d).filter(F.col("_d") < radius_m)
     dist = F.round("_d", round_to) if round_to is not None else F.col("_d")
