@@ -7,6 +7,7 @@ import os
 import pandas as pd
 
 from trailhead.plans import jobs
+from trailhead.streaming import jobs as streams
 
 from helpers import multiset
 from test_documents_brute_force import _gpx_trkpts
@@ -32,9 +33,13 @@ def test_refresh_equals_rebuild(spark, data_dir):
     assert got == want
 
 
-def test_stream_ingest_equals_batch_build(spark, data_dir):
+def test_stream_ingest_equals_batch_build(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.01")
     cols = ["file", "seq", "time", "lat", "lon", "ele", "dist_m", "dt_s", "mtime"]
-    streamed = multiset(jobs.ingest_new_files_stream(spark, folder).select(cols).collect())
+    # The scanned documents arrive as four files, so ingest runs over several batches.
+    spark.read.parquet(f"{folder}/gpx_documents.parquet").repartition(4, "path").write.parquet(f"{scratch}/landing")
+    streamed = multiset(
+        streams.ingest_new_files_stream(spark, f"{scratch}/landing", f"{scratch}/out").select(cols).collect()
+    )
     built = multiset(jobs.build_point_store(spark, folder).select(cols).collect())
     assert streamed == built

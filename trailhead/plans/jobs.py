@@ -682,37 +682,3 @@ def points_csv_export(spark: SparkSession, root: str) -> DataFrame:
     ).option("header", True).option("sep", " ; ").csv(out)
 
 
-# --- streams ---------------------------------------------------------------------------------
-
-
-def _landed(spark: SparkSession, root: str, name: str, out: str, keys: list[str]) -> str:
-    from trailhead.streaming import jobs as streams
-
-    return streams.replay_table(spark, f"{root.rstrip('/')}/{name}.parquet", f"{out}/landing", keys)
-
-
-def grid_hour_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the point store into a landing folder and keep cell-hour counts as it streams in."""
-    from trailhead.streaming import jobs as streams
-
-    configure(spark)
-    out = job_dir(spark, "grid_hour_counts_stream")
-    return streams.grid_hour_counts_stream(spark, _landed(spark, root, "track_points", out, ["file"]), out)
-
-
-def history_daily_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the history export into a landing folder and keep per-day counts as it streams in."""
-    from trailhead.streaming import jobs as streams
-
-    configure(spark)
-    out = job_dir(spark, "history_daily_counts_stream")
-    return streams.history_daily_counts_stream(spark, _landed(spark, root, "history_raw", out, ["subject", "timestampMs"]), out)
-
-
-def ingest_new_files_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the scanned documents into a landing folder and ingest them as they arrive."""
-    from trailhead.streaming import jobs as streams
-
-    configure(spark)
-    out = job_dir(spark, "ingest_new_files_stream")
-    return streams.ingest_new_files_stream(spark, _landed(spark, root, "gpx_documents", out, ["path"]), out)

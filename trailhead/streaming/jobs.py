@@ -29,17 +29,6 @@ def _stream_table(spark: SparkSession, path: str, max_files: int = 1) -> DataFra
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
-def replay_table(spark: SparkSession, table: str, landing: str, keys: list[str], parts: int = 4) -> str:
-    """Land the Parquet table ``table`` in the folder ``landing`` as ``parts`` arrival files.
-
-    Rows are hash-partitioned on ``keys``, so a retried task rewrites the same rows
-    into the same file. A stream started on ``landing`` then sees the table arrive in
-    several batches, which is how a backfill of history reaches a live stream.
-    """
-    spark.read.parquet(table).repartition(parts, *keys).write.parquet(landing)
-    return landing
-
-
 def _run(writer) -> None:
     q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
