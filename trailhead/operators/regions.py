@@ -36,10 +36,16 @@ def region_cells(regions: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
             ),
         ),
     )
+    mx = F.flatten(F.flatten(F.transform(merc, lambda poly: F.transform(poly, lambda ring: F.transform(ring, lambda v: v["x"])))))
+    my = F.flatten(F.flatten(F.transform(merc, lambda poly: F.transform(poly, lambda ring: F.transform(ring, lambda v: v["y"])))))
     r = regions.select(
         "region_idx",
         "name",
         merc.alias("polys"),
+        F.array_min(mx).alias("bx0"),
+        F.array_max(mx).alias("bx1"),
+        F.array_min(my).alias("by0"),
+        F.array_max(my).alias("by1"),
         F.size(verts).alias("n_vertices"),
         F.floor(F.array_min(lons) / c).cast("bigint").alias("x0"),
         F.floor(F.array_max(lons) / c).cast("bigint").alias("x1"),
@@ -48,7 +54,7 @@ def region_cells(regions: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
     )
     r = r.withColumn("_cx", F.explode(F.sequence("x0", "x1"))).withColumn("_cy", F.explode(F.sequence("y0", "y1")))
     return r.groupBy("_cx", "_cy").agg(
-        F.collect_list(F.struct("region_idx", "name", "polys")).alias("_cands"),
+        F.collect_list(F.struct("region_idx", "name", "polys", "bx0", "bx1", "by0", "by1")).alias("_cands"),
         F.sum("n_vertices").alias("_nv"),
     )
 
@@ -70,7 +76,8 @@ def assign_regions(df: DataFrame, regions: DataFrame, cell_deg: float = CELL_DEG
         .withColumn("_py", mercator_y("lat"))
     )
     j = pts.join(F.broadcast(cells) if small else cells, ["_cx", "_cy"], "left")
-    hits = F.filter("_cands", lambda r: polygons_contain(r["polys"], F.col("_px"), F.col("_py")))
+    px, py = F.col("_px"), F.col("_py")
+    hits = F.filter("_cands", lambda r: _in_box(r, px, py) & polygons_contain(r["polys"], px, py))
     best = F.array_max(F.transform(hits, lambda r: F.struct(r["region_idx"].alias("i"), r["name"].alias("n"))))
     out = j.withColumn("_best", best).withColumn("region_idx", F.col("_best")["i"]).withColumn("region", F.col("_best")["n"])
     if other is not None:
@@ -78,6 +85,11 @@ def assign_regions(df: DataFrame, regions: DataFrame, cell_deg: float = CELL_DEG
     return out.drop("_cx", "_cy", "_px", "_py", "_cands", "_nv", "_best")
 
 
+def _in_box(r, px, py):
+    """Cheap bounding-box test that short-circuits the ring walk for most non-members."""
+    return (px >= r["bx0"]) & (px <= r["bx1"]) & (py >= r["by0"]) & (py <= r["by1"])
+
+
 def region_counts(waypoints: DataFrame, regions: DataFrame) -> DataFrame:
     """Waypoints with coordinates per region name, ``Other`` outside every region."""
     w = waypoints.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
