@@ -205,7 +205,7 @@ def grid_pyramid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def occupied_cells(spark: SparkSession, root: str) -> DataFrame:
-    return grid.occupied_cells(grid.grid_pyramid(_t(spark, root, "track_points")))
+    return grid.count_occupied_cells(_t(spark, root, "track_points"))
 
 
 def grid_day_counts_approx(spark: SparkSession, root: str) -> DataFrame:
