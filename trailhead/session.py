@@ -8,10 +8,22 @@ from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "trailhead.output.dir"
 
+# The JVM compiles no method longer than 8,000 bytes of bytecode, so a whole-stage method above
+# that runs interpreted. Geodesic distances make such stages; above this limit Spark runs the
+# stage's operators one by one, each with compiled expression code.
+HUGE_METHOD_CONF = "spark.sql.codegen.hugeMethodLimit"
+HUGE_METHOD_BYTES = "8000"
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC: every day, hour and year in this library is a UTC one."""
+    """Pin the session to UTC and keep generated methods small enough to be compiled.
+
+    Every day, hour and year in this library is a UTC one. The generated-method limit
+    is set only where the session has not set it already.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(HUGE_METHOD_CONF, None) is None:
+        spark.conf.set(HUGE_METHOD_CONF, HUGE_METHOD_BYTES)
     return spark
 
 
