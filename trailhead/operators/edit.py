@@ -7,11 +7,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhead.functions.timefn import epoch_hour, is_timed, seconds_between
-from trailhead.operators.ordered import seq_bucket, time_order_bucket, with_position
+from trailhead.operators.ordered import global_rank, seq_bucket, time_order_bucket, with_position
 from trailhead.operators.points import unique_points
 from trailhead.operators.steps import with_document_steps
 
@@ -89,11 +89,15 @@ TRAIN_YEAR = r"/TRAIN/(\d{4})/"
 
 
 def combine_tracks(points: DataFrame, group_pattern: str = TRAIN_YEAR) -> DataFrame:
-    """Union the tracks of matching files per group, numbering (file, track) pairs 0, 1, ... by file, track."""
+    """Union the tracks of matching files per group, numbering (file, track) pairs 0, 1, ... by file, track.
+
+    The distinct tracks are numbered by a range-partitioned rank, so a group holding
+    most of the archive's tracks is still numbered over many tasks.
+    """
     p = unique_points(points).withColumn("grp", F.regexp_extract("file", group_pattern, 1)).filter(F.col("grp") != "")
     tracks = p.select("grp", "file", "track_idx").distinct()
-    tracks = tracks.withColumn(
-        "out_track", (F.dense_rank().over(Window.partitionBy("grp").orderBy("file", "track_idx")) - 1).cast("int")
+    tracks = global_rank(tracks, ["grp"], ["file", "track_idx"], name="_rank").select(
+        "grp", "file", "track_idx", (F.col("_rank") - 1).cast("int").alias("out_track")
     )
     return p.join(tracks, ["grp", "file", "track_idx"]).select(
         "grp", "out_track", "file", "seq", "segment_idx", "time", "lat", "lon"
