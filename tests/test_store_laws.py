@@ -39,7 +39,7 @@ def test_stream_ingest_equals_batch_build(spark, data_dir, scratch):
     # The scanned documents arrive as four files, so ingest runs over several batches.
     spark.read.parquet(f"{folder}/gpx_documents.parquet").repartition(4, "path").write.parquet(f"{scratch}/landing")
     streamed = multiset(
-        streams.ingest_new_files_stream(spark, f"{scratch}/landing", f"{scratch}/out").select(cols).collect()
+        streams.ingest_new_files_stream(spark, f"{scratch}/landing", f"{scratch}/out", files_per_batch=1).select(cols).collect()
     )
     built = multiset(jobs.build_point_store(spark, folder).select(cols).collect())
     assert streamed == built

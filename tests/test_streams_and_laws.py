@@ -37,7 +37,7 @@ def test_grid_stream_counts_each_point_once(spark, data_dir, scratch):
     tp = spark.read.parquet(f"{_sf(data_dir)}/track_points.parquet")
     # The complete table arrives as four files, so the stream runs over several batches.
     tp.repartition(4, "file").write.parquet(f"{scratch}/landing")
-    got = streams.grid_hour_counts_stream(spark, f"{scratch}/landing", f"{scratch}/out")
+    got = streams.grid_hour_counts_stream(spark, f"{scratch}/landing", f"{scratch}/out", files_per_batch=1)
     assert got.groupBy("ix", "iy", "hour").count().filter("count > 1").count() == 0
     total = got.agg(F.sum("n_points")).first()[0]
     want = jobs.grid_density(spark, _sf(data_dir))

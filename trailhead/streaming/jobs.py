@@ -23,7 +23,12 @@ from trailhead.sinks.writers import write_report
 from trailhead.sources.documents import corrupt_documents
 
 
-def _stream_table(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+# New files taken into one micro-batch: large enough that a backlog of arrivals is read in few
+# batches, each a normal-sized Spark job, rather than one batch per file.
+FILES_PER_BATCH = 1000
+
+
+def _stream_table(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over the Parquet folder ``path``, at most ``max_files`` new files per batch."""
     schema = spark.read.parquet(path).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
@@ -36,7 +41,9 @@ def _run(writer) -> None:
         raise q.exception()
 
 
-def grid_hour_counts_stream(spark: SparkSession, source: str, out: str, res: float = 500) -> DataFrame:
+def grid_hour_counts_stream(
+    spark: SparkSession, source: str, out: str, res: float = 500, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Points per cell and epoch hour, kept up to date as track points arrive.
 
     Repeated ``(file, seq)`` rows are dropped by streaming deduplication (its state
@@ -44,7 +51,7 @@ def grid_hour_counts_stream(spark: SparkSession, source: str, out: str, res: flo
     full table is rewritten per batch under ``out/counts/batch=<id>``.
     """
     configure(spark)
-    s = _stream_table(spark, source)
+    s = _stream_table(spark, source, files_per_batch)
     s = s.filter(
         is_timed("time") & is_finite("lat") & is_finite("lon") & ~contains_any(F.col("file"), GRID_EXCLUDE)
     ).dropDuplicates(["file", "seq"])
@@ -61,14 +68,16 @@ def grid_hour_counts_stream(spark: SparkSession, source: str, out: str, res: flo
     return _latest_batch(spark, f"{out}/counts")
 
 
-def history_daily_counts_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
+def history_daily_counts_stream(
+    spark: SparkSession, source: str, out: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Valid fixes per subject and UTC day as history records arrive, late ones included.
 
     No watermark is set, so a record is counted whenever it arrives; whole repeats
     are dropped by streaming deduplication.
     """
     configure(spark)
-    s = _stream_table(spark, source).dropDuplicates()
+    s = _stream_table(spark, source, files_per_batch).dropDuplicates()
     s = s.withColumn("time", epoch_millis_text("timestampMs")).filter(F.col("time").isNotNull())
     lat, lon = F.col("latitudeE7") / F.lit(1e7), F.col("longitudeE7") / F.lit(1e7)
     s = s.filter((lat != 0) & (lon != 0) & (F.abs(lat) < MAX_LAT) & (F.abs(lon) < MAX_LON))
@@ -90,7 +99,9 @@ def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return t.filter(F.col("batch") == F.lit(last)).drop("batch")
 
 
-def ingest_new_files_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
+def ingest_new_files_stream(
+    spark: SparkSession, source: str, out: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Append track points of arriving GPX documents to the store, each document once.
 
     Every micro-batch parses its documents, derives steps and writes them under
@@ -99,7 +110,7 @@ def ingest_new_files_stream(spark: SparkSession, source: str, out: str) -> DataF
     replaces the earlier version when the store is read (:func:`read_ingested_store`).
     """
     configure(spark)
-    s = _stream_table(spark, source)
+    s = _stream_table(spark, source, files_per_batch)
 
     def save(batch: DataFrame, batch_id: int) -> None:
         gpx = batch.filter(has_extension("path", "gpx"))
