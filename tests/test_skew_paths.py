@@ -1,4 +1,4 @@
-"""Paths that split hot groups: repeat flags in slices, activity labels across minute buckets."""
+"""Paths that split hot groups: repeat flags in slices, activity labels across minute buckets, track numbers across ranges."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 from trailhead.operators import history
+from trailhead.operators.edit import combine_tracks
 from trailhead.operators.ordered import flag_repeats
 
 from helpers import multiset, norm
@@ -85,3 +86,41 @@ def test_label_activity_across_minute_buckets(spark):
         want = _brute_labels(rows)
         got_rows = Counter((r[0], norm(r[1]), r[2], norm(r[3])) for r in got.collect())
         assert got_rows == want, seed
+
+
+POINTS_SCHEMA = (
+    "file string, seq bigint, track_idx int, segment_idx int, time timestamp, lat double, lon double, ele double"
+)
+
+
+def test_combine_tracks_numbers_one_large_group_across_ranges(spark):
+    # Made-up archive paths: one year holds most tracks; a repeated row and a path outside any year.
+    rnd = random.Random(5)
+    rows = []
+    for f in range(40):
+        year = "2019" if f < 35 else "2020"
+        for track in range(rnd.randint(1, 4)):
+            for seq in range(3):
+                rows.append((f"/gps/TRAIN/{year}/f{f:02d}.gpx", track * 10 + seq, track, 0, DAY0, 40.0, 23.0, None))
+    rows.append(rows[0])
+    rows.append(("/gps/other/x.gpx", 0, 0, 0, DAY0, 40.0, 23.0, None))
+    prev = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = combine_tracks(spark.createDataFrame(rows, POINTS_SCHEMA)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", prev)
+    tracks = {}
+    for r in set(rows):
+        if "/TRAIN/" in r[0]:
+            tracks.setdefault(r[0].split("/")[3], set()).add((r[0], r[2]))
+    want_track = {
+        (grp, f, t): i for grp, ts in tracks.items() for i, (f, t) in enumerate(sorted(ts))
+    }
+    assert len(got) == len(set(r for r in rows if "/TRAIN/" in r[0]))
+    for r in got:
+        assert r.out_track == want_track[(r.grp, r.file, _track_of(rows, r.file, r.seq))]
+
+
+def _track_of(rows, file, seq):
+    return next(r[2] for r in rows if r[0] == file and r[1] == seq)
