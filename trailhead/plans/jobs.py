@@ -661,10 +661,12 @@ def write_gpx_per_file(spark: SparkSession, root: str) -> DataFrame:
     tp = points.unique_points(_t(spark, root, "track_points")).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     tracks = tp.select(F.col("file").alias("target"), "track_idx", "segment_idx", "seq", "lat", "lon", "ele", floor_time("time").alias("time"))
     writers.write_line_documents(writers.gpx_lines(tracks=tracks), out + "/gpx")
-    return tracks.groupBy(F.col("target").alias("file")).agg(
+    # Points per (file, track, segment) first, so each count below runs over segments, not points.
+    segs = tracks.groupBy("target", "track_idx", "segment_idx").agg(F.count(F.lit(1)).alias("_n"))
+    return segs.groupBy(F.col("target").alias("file")).agg(
         F.countDistinct("track_idx").alias("n_tracks"),
-        F.countDistinct("track_idx", "segment_idx").alias("n_segments"),
-        F.count(F.lit(1)).alias("n_points"),
+        F.count(F.when(F.col("track_idx").isNotNull() & F.col("segment_idx").isNotNull(), F.lit(1))).alias("n_segments"),
+        F.coalesce(F.sum("_n"), F.lit(0).cast("bigint")).alias("n_points"),
     )
 
 
