@@ -55,3 +55,19 @@ def test_kml_round_trip(spark, data_dir, scratch):
         for r in el.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).collect()
     )
     assert got == want
+
+
+def test_written_gpx_summary_counts_tracks_segments_and_points(spark, data_dir):
+    import pandas as pd
+
+    from trailhead.plans import jobs
+
+    folder = os.path.join(data_dir, "odd")
+    tp = pd.read_parquet(os.path.join(folder, "track_points.parquet")).drop_duplicates(["file", "seq"])
+    tp = tp[tp.lat.notna() & tp.lon.notna()]
+    want = {}
+    for f, g in tp.groupby("file"):
+        pairs = g[g.track_idx.notna() & g.segment_idx.notna()][["track_idx", "segment_idx"]].drop_duplicates()
+        want[f] = (g.track_idx.nunique(), len(pairs), len(g))
+    got = {r.file: (r.n_tracks, r.n_segments, r.n_points) for r in jobs.write_gpx_per_file(spark, folder).collect()}
+    assert got == want
