@@ -7,7 +7,6 @@ the next stage; all but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailhead.llm.components import save
 from trailhead.llm.mixing import mix_sources
@@ -21,9 +20,8 @@ from trailhead.tables import read_table
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    # A row number keeps the filter above the verdict: pushed below, it would repeat all its steps.
-    judged = judge_quality(docs).withColumn("_row", F.monotonically_increasing_id())
-    return judged.filter("kept").select(*docs.columns)
+    # Saved first: pushed below the verdict, the filter would repeat all the steps that lead to it.
+    return save(judge_quality(docs), "quality_verdicts").filter("kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
