@@ -7,6 +7,9 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The last millisecond of the year 9999.
+LAST_MILLIS = 253_402_300_799_999
+
 # Times before this instant are device placeholders (the epoch, a day in 1970, an hour before it).
 TIME_FLOOR = _dt.datetime(1971, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -48,8 +51,12 @@ def time_bucket(t, seconds: int) -> Column:
 
 
 def parse_iso_time(s) -> Column:
-    """ISO-8601 text (``Z`` or an offset, optional fractions) to a timestamp; unreadable gives null."""
-    return F.trim(_c(s)).try_cast("timestamp")
+    """ISO-8601 text (``Z`` or an offset, optional fractions) to a timestamp; unreadable gives null.
+
+    The text must start with a date: a bare time of day would become one of today.
+    """
+    text = F.trim(_c(s))
+    return F.when(text.rlike(r"^\d{4}-\d"), text.try_cast("timestamp"))
 
 
 def format_iso_utc(t) -> Column:
@@ -58,6 +65,10 @@ def format_iso_utc(t) -> Column:
 
 
 def epoch_millis_text(s) -> Column:
-    """Epoch milliseconds written as digits to a timestamp; null unless the text is all digits."""
+    """Epoch milliseconds written as digits to a timestamp; null unless the text is all digits.
+
+    A number beyond the year 9999 is no time either.
+    """
     s = _c(s)
-    return F.when(s.rlike("^[0-9]+$"), F.timestamp_millis(s.try_cast("bigint")))
+    millis = s.try_cast("bigint")
+    return F.when(s.rlike(r"^[0-9]+\z") & (millis <= LAST_MILLIS), F.timestamp_millis(F.least(millis, F.lit(LAST_MILLIS))))

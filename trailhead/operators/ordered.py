@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhead.functions.timefn import floor_time
+from trailhead.session import job_dir
 
 _NULL_BUCKET_BASE = -(2**62)
 _BKT = "_bkt"
@@ -117,10 +118,11 @@ def global_rank(
 ) -> DataFrame:
     """1-based ``row_number`` within ``group`` along ``order``, for groups of any size.
 
-    Rows are range-partitioned on ``group + order`` (a fixed partition count, so the
-    partition index is stable), numbered inside each partition, and shifted by the
-    row counts of earlier partitions of the same group. The offset table has at most
-    one row per partition and group. ``order`` must make rows unique within a group.
+    Rows are range-partitioned on ``group + order``, numbered inside each partition, and
+    shifted by the row counts of earlier partitions of the same group. The partitioned rows
+    are written once with their partition's number: range boundaries are sampled anew whenever
+    a plan runs, so counts and rows must come from the same run. The offset table has at
+    most one row per partition and group. ``order`` must make rows unique within a group.
     """
     group = list(group)
     spark = df.sparkSession
@@ -132,6 +134,9 @@ def global_rank(
     r = d.repartitionByRange(n, *[F.col(g) for g in group], *[F.col(k) for k in okeys]).withColumn(
         "_pid", F.spark_partition_id()
     )
+    out = job_dir(spark, "ranked_rows")
+    r.write.parquet(out)
+    r = spark.read.parquet(out)
     w = Window.partitionBy("_pid", *group).orderBy(*okeys)
     local = r.withColumn("_local", F.row_number().over(w)).withColumn(
         "_cnt", F.count(F.lit(1)).over(Window.partitionBy("_pid", *group))

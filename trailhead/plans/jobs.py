@@ -414,7 +414,7 @@ def history_daily_export(spark: SparkSession, root: str) -> DataFrame:
         F.col("verticalAccuracy").alias("vertical_accuracy"), "main_activity",
     )
     writers.write_daily_history(rows, out + "/days")
-    back = spark.read.parquet(out + "/days")
+    back = spark.read.schema(rows.withColumn("year", F.year("day")).schema).parquet(out + "/days")
     writers.write_report(history.daily_activity_counts(back), out + "/activity_counts")
     return back.select("subject", "time", F.col("day").cast("date").alias("day"), "lat", "lon", "altitude", "vertical_accuracy", "main_activity")
 
@@ -599,11 +599,16 @@ def locate_source_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = d.select("path", F.posexplode(F.split("content", "\n")).alias("i", "text"))
     lines = lines.select("path", (F.col("i") + 1).cast("bigint").alias("line"), F.regexp_replace("text", "\r$", "").alias("text"))
     num = r'"\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\s*"'
-    lat = F.regexp_extract("text", r"\blat\s*=\s*" + num, 1).try_cast("double")
-    lon = F.regexp_extract("text", r"\blon\s*=\s*" + num, 1).try_cast("double")
-    m = lines.withColumn("lat", lat).withColumn("lon", lon).filter(
-        F.col("lat").between(BOX["south"], BOX["north"]) & F.col("lon").between(BOX["west"], BOX["east"])
+    values = lambda name: F.transform(
+        F.regexp_extract_all("text", F.lit(rf"\b{name}\s*=\s*{num}"), 1), lambda v: v.try_cast("double")
     )
+    inside = F.filter(
+        F.arrays_zip(values("lat").alias("lat"), values("lon").alias("lon")),
+        lambda p: p["lat"].between(BOX["south"], BOX["north"]) & p["lon"].between(BOX["west"], BOX["east"]),
+    )
+    # A line may hold many points; the first one inside stands for it.
+    m = lines.withColumn("_in", F.get(inside, F.lit(0))).filter(F.col("_in").isNotNull())
+    m = m.select("path", "line", "text", F.col("_in.lat").alias("lat"), F.col("_in.lon").alias("lon"))
     out = job_dir(spark, "locate_source_lines")
     m.write.parquet(out + "/table")
     back = spark.read.parquet(out + "/table")

@@ -223,7 +223,7 @@ def verbatim_csv(io):
     return io.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
 
 
-def write_report(df: DataFrame, out: str, sep: str = " ; ") -> str:
+def write_report(df: DataFrame, out: str, sep: str = " ; ", mode: str = "errorifexists") -> str:
     """Delimited text with a header and ISO-8601 UTC times."""
     cols = []
     for f in df.schema.fields:
@@ -233,7 +233,7 @@ def write_report(df: DataFrame, out: str, sep: str = " ; ") -> str:
             cols.append(F.array_join(F.col(f.name).cast("array<string>"), " ").alias(f.name))
         else:
             cols.append(F.col(f.name))
-    verbatim_csv(df.select(*cols).write.mode("errorifexists")).option("header", True).option("sep", sep).csv(out)
+    verbatim_csv(df.select(*cols).write.mode(mode)).option("header", True).option("sep", sep).csv(out)
     return out
 
 
@@ -254,7 +254,8 @@ def write_daily_history(fixes: DataFrame, out: str) -> DataFrame:
         .partitionBy("year", "day", "subject")
         .parquet(out)
     )
-    back = d.sparkSession.read.parquet(out).withColumn("_f", F.input_file_name())
+    # With the schema given, a subject such as 007 stays text.
+    back = d.sparkSession.read.schema(d.schema).parquet(out).withColumn("_f", F.input_file_name())
     return back.groupBy("_f", "subject", "year", "day").agg(
         F.count(F.lit(1)).alias("n_fixes"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     ).select("subject", F.col("year").cast("int").alias("year"), F.col("day").cast("date").alias("day"), "n_fixes", "first_time", "last_time")
@@ -262,7 +263,7 @@ def write_daily_history(fixes: DataFrame, out: str) -> DataFrame:
 
 def chunk_history(raw: DataFrame, out: str, n: int = 10_000) -> DataFrame:
     """JSON Lines parts of at most ``n`` records each; returns the record count of every part written."""
-    raw.write.mode("errorifexists").option("maxRecordsPerFile", n).json(out)
+    raw.write.mode("errorifexists").option("maxRecordsPerFile", n).option("ignoreNullFields", False).json(out)
     back = raw.sparkSession.read.schema(raw.schema).json(out).withColumn("_f", F.input_file_name())
     return back.groupBy("_f").agg(F.count(F.lit(1)).alias("n_records")).select("n_records")
 
@@ -295,12 +296,8 @@ def write_grid_layers(grid: DataFrame, out: str) -> str:
     )
     long = long.withColumn("layer", layer_name(F.col("year"), F.col("res"), F.col("measure")))
     spark = grid.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        n = max(spark.sparkContext.defaultParallelism, -(-grid.count() * 3 // LAYER_ROWS_PER_TASK))
-        ranged = long.repartitionByRange(n, "cohort", "layer", "ix", "iy")
-        ranged.write.mode("overwrite").partitionBy("cohort", "layer").parquet(out)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    n = max(spark.sparkContext.defaultParallelism, -(-grid.count() * 3 // LAYER_ROWS_PER_TASK))
+    ranged = long.repartitionByRange(n, "cohort", "layer", "ix", "iy")
+    writer = ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("cohort", "layer").parquet(out)
     return out

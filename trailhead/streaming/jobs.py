@@ -114,7 +114,7 @@ def ingest_new_files_stream(
 
     def save(batch: DataFrame, batch_id: int) -> None:
         gpx = batch.filter(has_extension("path", "gpx"))
-        write_report(corrupt_documents(gpx), f"{out}/corrupt/batch={batch_id}")
+        write_report(corrupt_documents(gpx), f"{out}/corrupt/batch={batch_id}", mode="overwrite")
         pts = with_steps(read_track_documents(gpx))
         pts.select("file", "seq", "time", "lat", "lon", "ele", "dist_m", "dt_s", "mtime").write.mode("overwrite").parquet(
             f"{out}/store/batch={batch_id}"
