@@ -108,7 +108,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, sample: int = 5_00
     # One small row per part: its rows and those of the queries decide into how many blocks they are cut.
     held = {r["part"]: r["count"] for r in indexed.groupBy("part").count().collect()}
     sizes = F.array(*[F.lit(held.get(p, 0)) for p in range(parts)])
-    least = max(1, round(parts * probes))
+    least = int(np.ceil(parts * probes))
     reach = F.transform("parts", lambda p, i: F.struct(p.alias("p"), i.alias("i"), F.aggregate(F.slice("parts", F.lit(1), i), F.lit(0).cast("long"), lambda n, q: n + F.get(sizes, q)).alias("before")))
     queries = v.filter(F.col("vec_id") % every == 0).select(
         "vec_id", "v", F.explode(F.filter(reach, lambda r: (r["i"] < least) | (r["before"] < 10 * k))["p"]).alias("part")
