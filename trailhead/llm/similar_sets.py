@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from trailhead.llm.components import components, save
 
 SHINGLE = 5
 MAX_WORDS = 1_000_000
+BUCKET_SHINGLES = 2_000_000  # that one task compares at a time
+WITNESS = 0
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 
@@ -75,13 +78,38 @@ def document_sets(docs: DataFrame) -> DataFrame:
     )
 
 
-def shared_shingles(docs: DataFrame) -> DataFrame:
-    """``node, shingle``: the shingles that more than one distinct set holds (repeats possible).
-
-    Shingles that several sets of one Arrow batch share are known to be shared: their rows are dealt
-    by row, and one witness goes to where other batches ask for that shingle. So a shingle that a
-    third of all documents hold is a few rows per task there.
+def _packed(bucket: np.ndarray, node: np.ndarray, ids: np.ndarray, width: int) -> pa.RecordBatch:
+    """One row per bucket and node with the low ``width`` bytes of each id; ``node`` comes in runs."""
+    run = np.cumsum(np.r_[False, node[1:] != node[:-1]])
+    order = np.argsort(run * (int(bucket.max(initial=0)) + 1) + bucket, kind="stable")
+    bucket, node, run = bucket[order], node[order], run[order]
+    starts = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (bucket[1:] != bucket[:-1])][: len(run)])
+    raw = ids[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    ends = pa.array(np.r_[starts, len(run)] * width, pa.int64())
+    held = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, ends.buffers()[1], pa.py_buffer(raw)])
+    columns = [pa.array(bucket[starts], pa.int64()), pa.array(node[starts], pa.int64())]
+    columns += [pa.array(np.full(len(starts), width), pa.int32()), held.cast(pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["bucket", "node", "width", "ids"])
+
+
+def _unpacked(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes and ids of the rows of a width, one entry per id."""
+    rows = rows.filter(pc.equal(rows["width"], width))
+    raw = np.frombuffer(b"".join(rows["ids"].to_pylist()), np.uint8).reshape(-1, width)
+    ids = np.zeros((len(raw), 8), np.uint8)
+    ids[:, :width] = raw
+    return np.repeat(rows["node"].to_numpy(), pc.binary_length(rows["ids"]).to_numpy() // width), ids.view("<u8").ravel()
+
+
+def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
+    """``node, shingles``: the shingles that more than one distinct set holds, in several rows a set (repeats possible).
+
+    Shingles meet in ``buckets`` ranges of their hashes. A set sends a range five bytes a shingle, as
+    the range tells the rest. Shingles that several sets of one Arrow batch share are known to be
+    shared: they are dealt by set and shingle, and one witness goes to where other batches ask for
+    that shingle. So a shingle that a third of all documents hold is a few entries per task there.
     """
+    low = np.uint64(2**40 - 1)
 
     def emit(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
@@ -91,27 +119,38 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
                 continue
             flat = np.concatenate(list(sets.values()))
             node = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()])
+            flat = (flat >> np.uint64(40)) % np.uint64(buckets) << np.uint64(40) | flat & low
             names, place, counts = np.unique(flat, return_inverse=True, return_counts=True)
-            known = counts[place] > 1
-            seen = names[counts > 1]
-            n, k, w = int((~known).sum()), int(known.sum()), len(seen)
-            key = np.concatenate([flat[~known], scramble(flat[known] ^ node[known].view(np.uint64)), seen])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    _signed(key),
-                    pa.concat_arrays([pa.array(node[~known]), pa.array(node[known]), pa.nulls(w, pa.int64())]),
-                    pa.concat_arrays([pa.nulls(n, pa.int64()), _signed(flat[known]), pa.nulls(w, pa.int64())]),
-                ],
-                names=["key", "node", "known"],
-            )
-
-    rows = docs.select("text").mapInArrow(emit, "key long, node long, known long")
-    # A witness has no node: it differs from every set, as does any other set's name.
-    w, name = Window.partitionBy("key"), F.coalesce("node", F.lit(0))
-    rows = rows.withColumn("shared", F.min(name).over(w) != F.max(name).over(w))
-    return rows.filter("node IS NOT NULL AND (known IS NOT NULL OR shared)").select(
-        "node", F.coalesce("known", "key").alias("shingle")
-    )
+            known, seen = counts[place] > 1, names[counts > 1]
+            home = lambda x: (x >> np.uint64(40)).astype(np.int64)
+            yield _packed(home(flat[~known]), node[~known], flat[~known], 5)
+            yield _packed(home(seen), np.full(len(seen), WITNESS), seen, 5)
+            flat, node = flat[known], node[known]
+            dealt = scramble(flat ^ node.view(np.uint64)) % np.uint64(buckets)
+            yield _packed(dealt.astype(np.int64), node, flat, 8)
+
+    def meet(rows: pa.Table) -> pa.Table:
+        node, ids = _unpacked(rows, 5)
+        order = np.argsort(ids)
+        node, ids = node[order], ids[order]
+        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]][: len(ids)])
+        if len(starts):
+            # A witness differs from every set, as does any other set's name.
+            shared = np.minimum.reduceat(node, starts) != np.maximum.reduceat(node, starts)
+            keep = np.repeat(shared, np.diff(np.r_[starts, len(ids)])) & (node != WITNESS)
+            node, ids = node[keep], ids[keep] | np.uint64(rows["bucket"][0].as_py() << 40)
+        known = _unpacked(rows, 8)
+        node, ids = np.r_[node, known[0]], np.r_[ids, known[1]]
+        order = np.lexsort((ids, node))
+        node, ids = node[order], ids[order]
+        new = np.r_[True, (node[1:] != node[:-1]) | (ids[1:] != ids[:-1])][: len(ids)]
+        node, ids = node[new], ids[new]
+        starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]][: len(ids)])
+        held = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(ids)], pa.int32()), _signed(ids))
+        return pa.table({"node": pa.array(node[starts], pa.int64()), "shingles": held})
+
+    rows = docs.select("text").mapInArrow(emit, "bucket long, node long, width int, ids binary")
+    return rows.groupBy("bucket").applyInArrow(meet, "node long, shingles array<long>")
 
 
 def signatures(sets: DataFrame, percent: int) -> DataFrame:
@@ -174,7 +213,9 @@ def similar_groups(docs: DataFrame, percent: int = 75, rounds: int = 1) -> DataF
     """
     named = save(document_sets(docs), "document_sets")
     sizes = named.filter("node IS NOT NULL").groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
-    held = shared_shingles(docs).groupBy("node").agg(F.collect_set("shingle").alias("shingles"))
+    total = named.agg(F.sum("n_shingles")).first()[0] or 0
+    held = shared_shingles(docs, max(64, total // BUCKET_SHINGLES)).groupBy("node")
+    held = held.agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles"))
     # Two similar sets share at least this part of the larger one.
     held = held.join(sizes, "node").filter(100 * F.size("shingles") >= percent * F.col("n_shingles"))
     sets = save(held, "shared_sets")
