@@ -154,7 +154,10 @@ def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """``signature, node, n_shingles``: what the first partitions of each set hold, one more than can differ.
+    """``signature, node, n_shingles, need``: what the first partitions of each set hold, half more than can differ.
+
+    Of that many at least the smaller ``need`` of two similar sets agree, which tells them from sets
+    that have no more than a passage in common.
 
     ``sets`` has ``node, n_shingles, shingles`` (the shared ones; others differ from every set anyway).
     Size bands grow by a factor of four. In each band the domain has twice as many partitions as a
@@ -164,7 +167,7 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
 
     def emit(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in tables:
-            out, nodes, sizes = [], [], []
+            out, nodes, sizes, needs = [], [], [], []
             for node, n, shingles in zip(*(t.column(c) for c in ("node", "n_shingles", "shingles"))):
                 node, n = node.as_py(), n.as_py()
                 s = np.asarray(shingles.values).view(np.uint64)
@@ -179,17 +182,21 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
                         order = np.argsort(part, kind="stable")
                         starts = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0])
                         held = scramble(np.add.reduceat(mixed[order], starts) + part[order][starts].view(np.uint64))
-                    first = np.sort(held)[: differ + 1]
+                    spare = differ // 2 + 1
+                    first = np.sort(held)[: differ + spare]
                     out.append(first)
                     nodes.append(np.full(len(first), node))
                     sizes.append(np.full(len(first), n))
+                    needs.append(np.full(len(first), max(1, min(spare, len(held) - differ))))
             if out:
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(np.concatenate(out)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes))],
-                    names=["signature", "node", "n_shingles"],
+                    [_signed(np.concatenate(out)), *(pa.array(np.concatenate(x)) for x in (nodes, sizes, needs))],
+                    names=["signature", "node", "n_shingles", "need"],
                 )
 
-    return sets.select("node", "n_shingles", "shingles").mapInArrow(emit, "signature long, node long, n_shingles long")
+    return sets.select("node", "n_shingles", "shingles").mapInArrow(
+        emit, "signature long, node long, n_shingles long, need long"
+    )
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -226,7 +233,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, rounds: int = 1) -> DataF
     for turn in range(rounds + 1):
         s = signed if label is None else signed.join(label, "node", "left")
         s = s.withColumn("c", F.col("node") if label is None else F.coalesce("component", "node"))
-        s = s.select("signature", "node", "n_shingles", "c")
+        s = s.select("signature", "node", "n_shingles", "need", "c")
         fits = F.expr(f"c != d AND 100 * least(n_shingles, m) >= {percent} * greatest(n_shingles, m)")
         if turn < rounds:
             # The pivot changes from turn to turn; map-side minima find it in groups of any size.
@@ -237,8 +244,11 @@ def similar_groups(docs: DataFrame, percent: int = 75, rounds: int = 1) -> DataF
         else:
             mixed = s.groupBy("signature").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo != hi")
             s = s.join(mixed.select("signature"), "signature")
-            other = s.select("signature", F.col("node").alias("b"), F.col("n_shingles").alias("m"), F.col("c").alias("d"))
-            pairs = s.join(other, "signature").filter(fits & F.expr("node < b")).select(F.col("node").alias("a"), "b").distinct()
+            other = s.toDF("signature", "b", "m", "need_b", "d")
+            pairs = s.join(other, "signature").filter(fits & F.expr("node < b")).groupBy(F.col("node").alias("a"), "b")
+            # Sets that meet in two bands agree in either, so the sum is no less than what one band asks.
+            pairs = pairs.agg(F.count(F.lit(1)).alias("n"), F.min(F.least("need", "need_b")).alias("least"))
+            pairs = pairs.filter("n >= least").select("a", "b")
         found = save(_similar(pairs, sets, percent), "similar_pairs")
         if label is not None and found.isEmpty():
             continue
