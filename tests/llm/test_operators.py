@@ -86,6 +86,34 @@ def test_personal_data(docs, empty):
     assert personal_data.personal_data_report(empty).count() == 0
 
 
+def test_similar_groups_against_all_pairs(spark):
+    """Copies with few to many edits, around the threshold, and texts that share only a passage."""
+    r, rows = random.Random(7), []
+    passage = prose(50, 60)
+    for family, size in enumerate((12, 40, 150, 600)):
+        base = prose(60 + family, size)
+        for _ in range(25):
+            words = list(base)
+            for _ in range(r.randint(0, max(1, size // 25))):
+                words[r.randrange(size)] = f"edit{r.random()}"
+            rows.append(" ".join(words[: size - r.randint(0, size // 10)]))
+    rows += [" ".join(passage + prose(100 + k, 20 + 4 * k)) for k in range(25)]
+
+    def shingles(text):
+        w = text.lower().split()
+        return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))}
+
+    sets, group = [shingles(t) for t in rows], list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(5)
+    found = {x.doc_id: (x.n_shingles, x.component_id) for x in similar_sets.similar_groups(docs).collect()}
+    assert found == {i: (len(sets[i]), group[i]) for i in range(len(rows))}
+
+
 def test_similar_groups(docs, empty):
     rows = {r.doc_id: r.component_id for r in similar_sets.similar_groups(docs).collect() if r.doc_id}
     assert rows == {1: 1, 2: 1, 3: 1, **{i: i for i in range(4, 11)}}
