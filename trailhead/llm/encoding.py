@@ -24,6 +24,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
         self.max_words = max_words
         self._clear()
 

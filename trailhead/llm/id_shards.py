@@ -1,9 +1,9 @@
 """Files of raw token ids with an index that finds a document's ids in constant time.
 
-A shard is one file: the magic ``IDSHARD1``; the counts of keys and documents (unsigned 64-bit); for each
-slot of the minimal perfect hash a fingerprint of its key, and the first document and number of
+A shard is one file: the magic ``IDSHARD2``; the counts of keys and documents and the bytes of an id
+(unsigned 64-bit); for each slot of the minimal perfect hash a fingerprint of its key, and the first document and number of
 documents with that key; the displacements of the hash; each document's key and first id; the ids.
-All integers are little-endian. ``INT64_MIN`` stands for a null key.
+An id takes two bytes where the vocabulary allows, else four. All integers are little-endian. ``INT64_MIN`` stands for a null key.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trailhead.llm.encoding import batches, encoder
 from trailhead.session import job_dir
 
-MAGIC = b"IDSHARD1"
+MAGIC = b"IDSHARD2"
 NULL_KEY = -(2**63)
 SLOT = np.dtype([("print", "<u4"), ("first", "<u4"), ("docs", "<u4")])
 
@@ -72,7 +72,7 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mix(keys, 2**40) >> np.uint64(32)).astype(np.uint32)
 
 
-def shard_head(keys: np.ndarray, sizes: np.ndarray) -> bytes:
+def shard_head(keys: np.ndarray, sizes: np.ndarray, width: int) -> bytes:
     """Everything before the ids, for documents sorted by key."""
     names, firsts, docs = np.unique(keys, return_index=True, return_counts=True)
     shift = build_hash(names)
@@ -80,7 +80,7 @@ def shard_head(keys: np.ndarray, sizes: np.ndarray) -> bytes:
     at = slots_of(names, shift)
     table["print"][at], table["first"][at], table["docs"][at] = fingerprints(names), firsts, docs
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    counts = np.array([len(names), len(keys)], "<u8")
+    counts = np.array([len(names), len(keys), width], "<u8")
     return b"".join([MAGIC, counts.tobytes(), table.tobytes(), *(a.astype("<i8").tobytes() for a in (shift, keys, starts))])
 
 
@@ -92,7 +92,7 @@ class Shard:
         self.file = store.open_input_file(path)
         if self.file.read(8) != MAGIC:
             raise ValueError(f"{uri} is not a shard of token ids")
-        self.n, self.m = (int(x) for x in np.frombuffer(self.file.read(16), "<u8"))
+        self.n, self.m, self.width = (int(x) for x in np.frombuffer(self.file.read(24), "<u8"))
         self.table = np.frombuffer(self.file.read(SLOT.itemsize * self.n), SLOT)
         self.shift, self.keys, self.starts = (
             np.frombuffer(self.file.read(8 * k), "<i8") for k in (max(1, self.n), self.m, self.m + 1)
@@ -107,11 +107,11 @@ class Shard:
         known = (row["print"] == fingerprints(keys)) & (self.keys[row["first"]] == keys)
         return row["first"].astype(np.int64), np.where(known, row["docs"], 0).astype(np.int64)
 
-    def ids(self, document: int, count: int = 1) -> bytes:
-        """Raw ids of ``count`` documents in a row."""
+    def ids(self, document: int, count: int = 1) -> np.ndarray:
+        """Ids of ``count`` documents in a row."""
         first, end = self.starts[document], self.starts[document + count]
-        self.file.seek(self.body + 4 * int(first))
-        return self.file.read(4 * int(end - first))
+        self.file.seek(self.body + self.width * int(first))
+        return np.frombuffer(self.file.read(self.width * int(end - first)), f"<u{self.width}").astype("<u4")
 
 
 def write_shards(docs: DataFrame, tokenizer: str, end_id: int = 0, folder: str | None = None) -> DataFrame:
@@ -137,9 +137,11 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int = 0, folder: str |
             texts = [t or "" for t in table.column("text").to_pylist()]
             keys += [NULL_KEY if k is None else k for k in table.column("doc_id").to_pylist()]
             for rows in batches(texts):
-                ids, n = encoder(tokenizer).encode(texts[rows], end_id)
+                words = encoder(tokenizer)
+                ids, n = words.encode(texts[rows], end_id)
+                width = 2 if max(words.largest, end_id) < 2**16 else 4
                 sizes.append(n)
-                raws.append(ids.astype("<u4").tobytes())
+                raws.append(ids.astype(f"<u{width}"))
         if shard is None:
             return
         n_tokens = np.concatenate(sizes)
@@ -147,7 +149,7 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int = 0, folder: str |
         store.create_dir(path, recursive=True)
         name = f"shard-{shard:05d}-{uuid.uuid4().hex}.ids"
         with store.open_output_stream(os.path.join(path, name)) as f:
-            f.write(shard_head(np.array(keys, np.int64), n_tokens))
+            f.write(shard_head(np.array(keys, np.int64), n_tokens, width))
             for raw in raws:
                 f.write(raw)
         row = [[shard], [f"{folder}/{name}"], [len(keys)], [int(n_tokens.sum())]]
