@@ -8,6 +8,7 @@ from trailhead.functions.timefn import epoch_millis_text, parse_iso_time
 from trailhead.operators.ordered import global_rank
 from trailhead.sinks import writers
 from trailhead.sources import documents
+from trailhead.streaming import jobs as streams
 
 
 def _docs(spark, name, content):
@@ -56,3 +57,34 @@ def test_unreadable_times(spark):
 def test_daily_files_keep_subjects_as_text(spark, scratch):
     d = spark.sql("SELECT '007' AS subject, timestamp'2020-01-01 00:00:00' AS time, date'2020-01-01' AS day")
     assert [r.subject for r in writers.write_daily_history(d, scratch + "/days").collect()] == ["007"]
+
+
+def test_text_around_the_root(spark):
+    whole = "<gpx><!-- </gpx> --><trk/></gpx>"
+    texts = {"\ufeff" + whole: None, whole + "\n<!-- end -->\n": None, whole + " tail": "malformed", whole + whole: "malformed", "<gpx/>": None}
+    for text, reason in texts.items():
+        assert [r.reason for r in documents.corrupt_documents(_docs(spark, "a.gpx", text)).collect()] == ([reason] if reason else []), text
+
+
+def test_exported_names_keep_quotes_and_line_breaks(spark, scratch):
+    names = ['say "hi"', "two\nlines", " padded ; ", "plain", None, "back\\slash", "carriage\r\nreturn"]
+    d = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id int, name string")
+    writers.verbatim_csv(d.write).option("header", True).option("sep", " ; ").csv(scratch + "/names")
+    back = writers.verbatim_csv(spark.read.schema(d.schema)).option("header", True).option("sep", " ; ").csv(scratch + "/names")
+    assert [r.name for r in back.orderBy("id").collect()] == names
+
+
+def test_later_versions_replace_all_rows(spark, scratch):
+    """Two versions in one batch; then one with a single point and one that is broken, in later batches."""
+    gpx = lambda n: "<gpx><trk><trkseg>" + '<trkpt lat="1" lon="2"/>' * n + "</trkseg></trk></gpx>"
+    arrivals = [
+        [("a.gpx", 1, gpx(5)), ("a.gpx", 2, gpx(3)), ("b.gpx", 1, gpx(4)), ("c.gpx", 1, gpx(2))],
+        [("b.gpx", 2, gpx(1)), ("c.gpx", 2, "<gpx><trk>")],
+    ]
+    counts = []
+    for rows in arrivals:
+        d = spark.createDataFrame(rows, "path string, day int, content string").selectExpr("path", "timestamp_seconds(day * 86400) AS mtime", "content")
+        d.write.mode("append").parquet(scratch + "/landing")
+        store = streams.ingest_new_files_stream(spark, scratch + "/landing", scratch + "/ingest")
+        counts.append({r.file: r["count"] for r in store.groupBy("file").count().collect()})
+    assert counts == [{"a.gpx": 3, "b.gpx": 4, "c.gpx": 2}, {"a.gpx": 3}]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from trailhead.functions.paths import has_extension
 from trailhead.functions.timefn import floor_time
-from trailhead.operators.points import TRACK_COLUMNS, drop_short_tracks, unique_points
-from trailhead.sources.documents import gpx_documents, track_points
+from trailhead.operators.points import TRACK_COLUMNS, unique_points
+from trailhead.sources.documents import gpx_documents, latest_documents, track_points
 
 
 def changed_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -38,9 +38,11 @@ def unchanged_paths(manifest: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def read_track_documents(docs: DataFrame, min_points: int = 2) -> DataFrame:
-    """Track points of parsed ``.gpx`` documents with at least ``min_points`` points, ``mtime`` kept."""
-    pts = track_points(gpx_documents(docs))
-    return drop_short_tracks(pts, min_points)
+    """Track points of parsed ``.gpx`` documents with at least ``min_points`` points, ``mtime`` kept.
+
+    Of several versions of a path the latest counts, also where it cannot be read.
+    """
+    return track_points(gpx_documents(latest_documents(docs)), min_points)
 
 
 def refresh_store(points: DataFrame, manifest: DataFrame, listing: DataFrame, docs: DataFrame) -> DataFrame:

@@ -75,8 +75,10 @@ def quarantine_track_points(spark: SparkSession, root: str) -> DataFrame:
     tp = _t(spark, root, "track_points")
     out = job_dir(spark, "quarantine_track_points")
     q = points.quarantine_points(tp)
-    q.write.partitionBy("reason").parquet(out)
-    back = spark.read.parquet(out)
+    q.filter(F.col("reason").isNull()).drop("reason").write.parquet(out + "/store")
+    q.filter(F.col("reason").isNotNull()).write.parquet(out + "/quarantine")
+    clean = spark.read.parquet(out + "/store").withColumn("reason", F.lit(None).cast("string"))
+    back = clean.unionByName(spark.read.parquet(out + "/quarantine"))
     return back.select("file", "seq", "time", "lat", "lon", "reason")
 
 

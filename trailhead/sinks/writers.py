@@ -218,9 +218,11 @@ def verbatim_csv(io):
     """CSV reader or writer options that keep text exactly, leading and trailing spaces included.
 
     Spark's CSV writer trims white space around values by default, which would alter
-    names such as waypoint labels written with padding.
+    names such as waypoint labels written with padding. Quotes are doubled, and a quoted
+    value may hold line breaks.
     """
-    return io.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    io = io.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    return io.option("escape", '"').option("multiLine", True).option("lineSep", "\n")
 
 
 def write_report(df: DataFrame, out: str, sep: str = " ; ", mode: str = "errorifexists") -> str:

@@ -106,8 +106,10 @@ def ingest_new_files_stream(
 
     Every micro-batch parses its documents, derives steps and writes them under
     ``out/store/batch=<id>`` (overwritten if the batch is replayed, so a replay
-    never doubles rows). A document whose path comes again with another mtime
-    replaces the earlier version when the store is read (:func:`read_ingested_store`).
+    never doubles rows). Last, the batch logs every version it read under
+    ``out/versions``, those without points included: a document whose path comes again
+    with a later mtime replaces all rows of the earlier one when the store is read
+    (:func:`read_ingested_store`).
     """
     configure(spark)
     s = _stream_table(spark, source, files_per_batch)
@@ -119,15 +121,16 @@ def ingest_new_files_stream(
         pts.select("file", "seq", "time", "lat", "lon", "ele", "dist_m", "dt_s", "mtime").write.mode("overwrite").parquet(
             f"{out}/store/batch={batch_id}"
         )
+        versions = gpx.groupBy(F.col("path").alias("file")).agg(F.max("mtime").alias("mtime"))
+        versions.write.mode("overwrite").parquet(f"{out}/versions/batch={batch_id}")
 
     _run(s.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(save))
-    return read_ingested_store(spark, f"{out}/store")
+    return read_ingested_store(spark, out)
 
 
-def read_ingested_store(spark: SparkSession, path: str) -> DataFrame:
+def read_ingested_store(spark: SparkSession, out: str) -> DataFrame:
     """The ingested store with, per path, only the rows of its latest version (mtime, then batch)."""
-    t = spark.read.parquet(path)
-    latest = t.groupBy("file").agg(F.max(F.struct("mtime", "batch")).alias("_v"))
-    j = t.join(latest, "file").filter((F.col("mtime") == F.col("_v.mtime")) & (F.col("batch") == F.col("_v.batch")))
-    return j.drop("_v", "batch").dropDuplicates(["file", "seq"])
+    versions = spark.read.parquet(f"{out}/versions")
+    latest = versions.groupBy("file").agg(F.max(F.struct("mtime", "batch")).alias("_v")).select("file", "_v.batch")
+    return spark.read.parquet(f"{out}/store").join(latest, ["file", "batch"], "left_semi").drop("batch")
 
