@@ -44,7 +44,7 @@ AT = r"(?:\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?| at )"
 DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?| dot |\.)"
 HIDDEN_EMAIL = re.compile(rf"(?i)(?<=[a-z0-9_%+-])(?:{AT}|\s?@\s?)(?=[a-z0-9-]+(?:{DOT}[a-z0-9-]+)*?{DOT}[a-z]{{2,}}\b)")
 HIDDEN_DOT = re.compile(r"(?i)(?<=[a-z0-9])(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?| dot )(?=[a-z0-9])")
-BRACKET_AT = re.compile(r"(?i)[\[({<]\s?at\s?[\])}>]")
+BRACKETED = re.compile(r"[\[({<]\s?(?:at|@|dot|\.)\s?[\])}>]")
 
 
 class Span(NamedTuple):
@@ -95,7 +95,9 @@ def edits_of(text: str) -> tuple[str, list[tuple[int, int, str]]]:
     except UnicodeEncodeError:
         text = text.translate(PLAIN)
     edits = []
-    if "dot" in (low := text.lower()) or (any(b in low for b in "[({<") and BRACKET_AT.search(low)):
+    low = text.lower()
+    # One of these stands in all that the two patterns find.
+    if "@" in low or " at " in low or " dot " in low or BRACKETED.search(low):
         edits += [(*m.span(), "@") for m in HIDDEN_EMAIL.finditer(text)]
         edits += [(*m.span(), ".") for m in HIDDEN_DOT.finditer(text)]
     # Repeated articles ("un un un") are no number, so at least three different digits are asked for.
