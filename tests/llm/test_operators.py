@@ -187,6 +187,19 @@ def test_licences(spark, docs):
     assert licences.match_licences(docs, known).count() == docs.count()
 
 
+def test_licences_amid_other_text(spark):
+    terms = dict(licences.known_licences())
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= set(terms)
+    rows = {f"{place} {name}": text for name, t in terms.items() for place, text in (("whole", t), ("amid", f"Some prose.\n\n{t}\nint main() {{}}"))}
+    rows["notice MIT"] = "A story.\nReleased under the MIT License.\nIts end."
+    rows["header MIT"] = f"/*\n * Copyright (c) 2020 Me\n *\n * {licences.PERMISSION_MIT.replace(chr(10), chr(10) + ' * ')}\n */\nint x;"
+    d = spark.createDataFrame([*rows.items(), ("none", "Unreleased under the MIT Licenses.")], "doc_id string, text string")
+    known = spark.createDataFrame(licences.known_licences(), "name string, text string")
+    found = {r.doc_id: r.licences for r in licences.match_licences(d, known).collect()}
+    assert found == {**{k: [k.split()[1]] for k in rows}, "none": []}
+    assert [r.licences for r in licences.match_licences(d.limit(2), known.limit(0)).collect()] == [[], []]
+
+
 def test_mixing(spark, docs, empty):
     d = spark.range(6000).selectExpr("id AS doc_id", "'four' AS text", "if(id % 6 = 0, 'a', 'b') AS source", "1 AS copy")
     out = mixing.mix_sources(d, {"a": 1, "b": 1}).toPandas()

@@ -1,7 +1,10 @@
-"""Known licences found by the digest of a whole text in canonical form."""
+"""Known licences and licence notices, found wherever they stand in a text."""
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,20 +66,43 @@ def canonical(text: Column) -> Column:
     return F.trim(F.regexp_replace(t, " {2,}", " "))
 
 
+def known_licences() -> list[tuple[str, str]]:
+    """Names and texts of the built-in licences: ``KNOWN`` and the terms of the long ones.
+
+    The terms leave out title, preamble and appendix, which copies of a licence often lack or change.
+    """
+    files = resources.files(__package__).joinpath("licence_texts").iterdir()
+    terms = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files if f.name.endswith(".txt")}
+    known = [*KNOWN, *sorted(terms.items())]
+    # The BSD licences are a family: with or without the third clause, numbered or with bullets, by holder.
+    three = terms["BSD-3-Clause"]
+    for name, text in (("BSD-3-Clause", three), ("BSD-2-Clause", re.sub(r"(?s)3\. Neither.*?permission\.\n", "", three))):
+        for holder in ("COPYRIGHT HOLDER", "COPYRIGHT OWNER", "AUTHOR", "REGENTS"):
+            one = text.replace("SHALL THE COPYRIGHT HOLDER", f"SHALL THE {holder}")
+            if holder in ("AUTHOR", "REGENTS"):
+                one = one.replace("BY THE COPYRIGHT HOLDERS", f"BY THE {holder}")
+            if holder == "REGENTS":
+                one = one.replace("the copyright holder nor", "the University nor")
+            known += [(name, one), (name, re.sub(r"(?m)^\d\. ", "* ", one))]
+    return list(dict.fromkeys(known))
+
+
 def match_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
-    """``doc_id, digest, licences``: per document, the names of the licences whose text it is.
+    """``doc_id, digest, licences``: per document, the names of the licences whose text it holds.
+
+    ``licences`` has ``name`` and ``text``. A document holds a licence when the licence's canonical form
+    stands in the document's, at word boundaries: as the whole text, or before, after or amid other text.
+    ``digest`` is that of the document's canonical form. ``licences`` is an empty array where none
+    matches, sorted and without repeats. Null, empty and punctuation-only texts have a null digest and
+    match nothing. Repeated rows stay; other columns of ``docs`` are not looked at.
 
-    ``licences`` has ``name`` and ``text``. Two texts match when their canonical forms are equal.
-    ``licences`` is an empty array where none matches, sorted where several names share one text.
-    Null, empty and punctuation-only texts have a null digest and match nothing. Repeated rows
-    stay; other columns of ``docs`` are not looked at.
+    Every document is searched for every licence, so time grows with the number of licences.
     """
-    digest = F.when(F.col("_form") != "", F.sha2("_form", 256))
-    known = licences.select("name", canonical(F.col("text")).alias("_form"))
-    known = known.select("name", digest.alias("_digest")).filter("_digest IS NOT NULL")
-    known = known.groupBy("_digest").agg(F.array_sort(F.collect_set("name")).alias("licences"))
-    d = docs.select("doc_id", canonical(F.col("text")).alias("_form")).select("doc_id", digest.alias("digest"))
-    # Only digests meet in the join, so either side may be large and a common text is a skewed
-    # join partition that adaptive execution splits.
-    out = d.join(known, d["digest"] == known["_digest"], "left")
-    return out.select("doc_id", "digest", F.coalesce("licences", F.array().cast("array<string>")).alias("licences"))
+    padded = lambda form: F.concat(F.lit(" "), form, F.lit(" "))
+    known = licences.select("name", canonical(F.col("text")).alias("_form")).filter("_form != ''").distinct()
+    known = known.agg(F.collect_list(F.struct("name", padded(F.col("_form")).alias("form"))).alias("_known"))
+    d = docs.select("doc_id", canonical(F.col("text")).alias("_form"))
+    d = d.select("doc_id", F.when(F.col("_form") != "", F.sha2("_form", 256)).alias("digest"), padded(F.col("_form")).alias("_form"))
+    d = d.crossJoin(F.broadcast(known))
+    held = F.filter("_known", lambda x: F.contains(F.col("_form"), x["form"]))
+    return d.select("doc_id", "digest", F.array_sort(F.array_distinct(F.transform(held, lambda x: x["name"]))).alias("licences"))

@@ -50,8 +50,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def licence_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents whose whole text is a known licence or licence notice."""
-    known = spark.createDataFrame(licences.KNOWN, "name string, text string")
+    """Documents that hold the text of a known licence or a licence notice."""
+    known = spark.createDataFrame(licences.known_licences(), "name string, text string")
     return licences.match_licences(read_table(spark, sf_dir, "documents"), known)
 
 
