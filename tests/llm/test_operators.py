@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -148,6 +149,18 @@ def test_secrets(docs, empty):
     assert secret_scan.secret_report(empty).count() == 0
 
 
+def test_long_base64_values_with_slashes(spark):
+    """Random bytes made up here as keys, and paths that are none."""
+    r = random.Random(3)
+    keys = [base64.b64encode(r.randbytes(n)).decode() for n in (64, 256, 1200) for _ in range(40)]
+    assert sum(k.count("/") >= 3 for k in keys) > 60
+    paths = ["/usr/lib/x86_64-linux-gnu/python3/dist-packages/yaml", "src/main/java/org/Apache2/httpClient/HTTPRequest5"]
+    paths += ["/data/events/dt=2024-01-31/hour=07/part-00017-x", "com/v1beta2/projects/8841/Makefile/i18n/"]
+    d = spark.createDataFrame(list(enumerate(keys + paths)), "doc_id long, text string")
+    found = {x.doc_id: x.spans for x in secret_scan.secret_report(d).collect()}
+    assert found == {i: f"entropy:0:{len(k)}" if i < len(keys) else "" for i, k in enumerate(keys + paths)}
+
+
 def test_sliding_entropy(spark):
     word = "aab1c2d3e4f5g6h7i8j9k0aaaaaaaaaaaaaaaaaaaaaa"
     d = spark.createDataFrame([(word,)], "w string")

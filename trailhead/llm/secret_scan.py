@@ -11,6 +11,9 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # Character classes with the least entropy in bits that a window of a secret reaches.
 CLASSES = {"^[0-9a-fA-F-]+$": 2.9, "": 3.6}
+# A word of a path: capitals, lower case or camel case, then perhaps a number with a suffix (HTTP, x86, libFoo2, v1beta2).
+_word = "[A-Z]*+[a-z]*+(?:[A-Z][a-z]{2,}+)*+(?:[0-9]{1,8}+(?:[a-z]++[0-9]{0,4}+)?+)?+"
+_part = f"{_word}(?:[_=-]{_word})*+"
 # Candidates that are long but public: documentation samples, identifiers, paths, written-out words.
 ALLOWED = [
     r"(?i)example|sample|placeholder|changeme|your[_-]|dummy|xxxx",
@@ -18,7 +21,7 @@ ALLOWED = [
     r"^[0-9+=/_-]+$",
     r"^[A-Za-z+=/_-]+$",
     r"(?i)abcdef|0123456|qwerty",
-    r"/.*/.*/",
+    f"^(?:{_part}/){{3,}}+{_part}$",  # a slash alone is no sign of a path: it is a base64 character, too
 ]
 
 
