@@ -76,6 +76,17 @@ def test_quality_counts(docs, empty, texts):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_texts_without_common_words_fail(spark):
+    """Made-up words: texts of plain letters that lack the language's common words."""
+    good = [(i, " ".join(prose(200 + i, 400)), "en") for i in range(20)]
+    salad = [(100 + i, " ".join("".join(random.Random(i * 1000 + k).choices("klmnopqrs", k=5)) for k in range(400)), "en") for i in range(5)]
+    schema = "doc_id long, text string, lang string"
+    references = quality.language_references(spark.createDataFrame(good, schema))
+    rows = quality.judge_quality(spark.createDataFrame(good + salad, schema), references).collect()
+    assert {r.doc_id for r in rows if r.kept} == {i for i, *_ in good}
+    assert not any(r.base_failed or r.class_distance > 0.3 for r in rows)
+
+
 def test_personal_data(docs, empty):
     found = {r.doc_id: r.spans for r in personal_data.personal_data_report(docs).collect()}
     assert found[10].startswith("email:") and found[6] == found[7] == found[1] == ""

@@ -129,7 +129,7 @@ def judge_quality(
     references: DataFrame | None = None,
     min_words: int = 50,
     max_class_distance: float = 0.3,
-    max_word_distance: float = 0.42,
+    max_word_distance: float = 0.9,
     min_words_histogram: int = 100,
 ) -> DataFrame:
     """Every document with its counts, distances and verdict.
@@ -139,8 +139,8 @@ def judge_quality(
     ``base_failed``: fewer than ``min_words`` words, or over half of them in repeated three-word
     windows. Otherwise a document goes when its character classes lie further than
     ``max_class_distance`` from its language's reference, or its common words further than
-    ``max_word_distance`` (judged from ``min_words_histogram`` words on: short texts miss common
-    words by chance). Distances are Jensen-Shannon distances in [0, 1].
+    ``max_word_distance`` of what a text with none of them has (judged from ``min_words_histogram``
+    words on: short texts miss common words by chance). Distances are Jensen-Shannon distances in [0, 1].
 
     Null and empty texts have no words and fail. A null or rare language has no reference:
     its distances are null and only the base rules count. Repeated rows are judged alike.
@@ -173,6 +173,8 @@ def judge_quality(
     known, seen = _sum(F.col("_ref_shares")), _sum(F.col("_runs.q"))
     rest = _term(1 - _sum(F.col("_runs.p")), F.greatest(1 - known, F.lit(0.0)))
     by_word = _sum(F.transform("_runs", lambda r: _term(r["p"], r["q"]))) + (known - seen) / 2 + rest
+    # A text with none of the common words has only the last bin, whose size depends on the language.
+    none = known / 2 + _term(F.lit(1.0), F.greatest(1 - known, F.lit(0.0)))
     root = lambda x: F.sqrt(F.greatest(F.lit(0.0), x))
     d = d.withColumns(
         {
@@ -184,7 +186,7 @@ def judge_quality(
         }
     )
     near = F.coalesce(F.col("class_distance") <= max_class_distance, F.lit(True)) & F.coalesce(
-        F.col("word_distance") <= max_word_distance, F.lit(True)
+        F.col("word_distance") <= max_word_distance * root(none), F.lit(True)
     )
     d = d.withColumn("kept", ~F.col("base_failed") & near)
     return d.select(*[c for c in docs.columns if c not in MADE], *MADE)
