@@ -87,6 +87,13 @@ def test_texts_without_common_words_fail(spark):
     assert not any(r.base_failed or r.class_distance > 0.3 for r in rows)
 
 
+def test_small_languages_have_references(spark):
+    """A language of 1,500 words beside one of 2 million."""
+    large = spark.createDataFrame([(" ".join(prose(1, 20000)), "en")], "text string, lang string").crossJoin(spark.range(100)).drop("id")
+    small = spark.createDataFrame([(" ".join(prose(2, 1500)), "is"), (" ".join(prose(3, 90)), "fo")], large.schema)
+    assert {r._lang for r in quality.language_references(large.unionByName(small)).collect()} == {"en", "is"}
+
+
 def test_personal_data(docs, empty):
     found = {r.doc_id: r.spans for r in personal_data.personal_data_report(docs).collect()}
     assert found[10].startswith("email:") and found[6] == found[7] == found[1] == ""

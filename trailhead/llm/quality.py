@@ -1,7 +1,7 @@
 """Quality verdicts from the distance between a document and its language's reference histograms.
 
 Everything here is a column expression, so documents never leave the JVM and are never shuffled:
-only per-language totals and a bounded list of common words are.
+only per-language totals and word counts are.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailhead.llm.components import save
+
 # Character classes of the histogram: lower-case letters a-z, blanks, capitals A-Z, digits,
 # the symbols #*$%&|<>, other ASCII punctuation, everything else.
 N_CLASSES = 7
@@ -86,21 +88,20 @@ def with_repeated_words(d: DataFrame, span: int = 3) -> DataFrame:
 
 
 def language_references(
-    docs: DataFrame, n_common: int = 64, max_letters: int = 5, min_share: float = 0.001
+    docs: DataFrame, n_common: int = 64, max_letters: int = 5, min_words: int = 1000
 ) -> DataFrame:
     """One row per language: shares of the character classes and of its most frequent short words.
 
     Covers every document. Words of up to ``max_letters`` characters are counted, which in
-    alphabetic languages hold nearly all function words. Only languages with at least
-    ``min_share`` of all words get a reference, so there are at most ``1 / min_share`` rows.
+    alphabetic languages hold nearly all function words. Languages with fewer than
+    ``min_words`` words get no reference: their histogram would show chance. Other languages play no part.
     """
     d = with_text_counts(docs.select(F.col("lang").alias("_lang"), "text").filter("_lang IS NOT NULL"))
     totals = d.groupBy("_lang").agg(
         F.sum("n_words").alias("_n"), *[F.sum(F.get("_classes", F.lit(i))).alias(f"_c{i}") for i in range(N_CLASSES)]
     )
     chars = sum((F.col(f"_c{i}") for i in range(N_CLASSES)), F.lit(0))
-    all_words = totals.agg(F.sum("_n").alias("_all"))
-    totals = totals.join(F.broadcast(all_words), F.expr(f"_n > 0 AND _n >= _all * {min_share}"))
+    totals = totals.filter((F.col("_n") > 0) & (F.col("_n") >= min_words))
     short = F.filter(words_of(F.col("text")), lambda w: F.char_length(w) <= max_letters)
     counts = docs.select(F.col("lang").alias("_lang"), F.explode(short).alias("w")).groupBy("_lang", "w").count()
     first = Window.partitionBy("_lang").orderBy(F.desc("count"), "w")
@@ -142,32 +143,29 @@ def judge_quality(
     ``max_word_distance`` of what a text with none of them has (judged from ``min_words_histogram``
     words on: short texts miss common words by chance). Distances are Jensen-Shannon distances in [0, 1].
 
-    Null and empty texts have no words and fail. A null or rare language has no reference:
+    Null and empty texts have no words and fail. A null language or one of few words has no reference:
     its distances are null and only the base rules count. Repeated rows are judged alike.
     """
-    spark = docs.sparkSession
-    refs = language_references(docs) if references is None else references
-    # At most 1 / min_share languages of n_common words each, at any corpus size.
-    rows = refs.collect()
-    refs = spark.createDataFrame(rows, refs.schema)
-    common = sorted({w for r in rows for w in r["_ref_words"]})
+    # Once saved, the table's size is known: up to thousands of languages it is broadcast.
+    refs = save(language_references(docs) if references is None else references, "language_references")
+    refs = refs.withColumn("_longest", F.array_max(F.transform("_ref_words", F.char_length)))
     d = with_repeated_words(with_text_counts(docs.drop(*MADE)))
     d = d.withColumn("n_dup_lines", repeated_lines(F.col("text")))
-    # Common words sorted: equal ones form runs, and a run's length is that word's count.
-    d = d.withColumn("_common", F.sort_array(F.filter("_words", lambda w: w.isin(common))))
-    d = d.drop("_words").join(F.broadcast(refs), d["lang"] == refs["_lang"], "left").drop("_lang")
+    d = d.join(refs, d["lang"] == refs["_lang"], "left").drop("_lang")
+    # Short words sorted: equal ones form runs, and a run's length is that word's count.
+    d = d.withColumn("_short", F.sort_array(F.filter("_words", lambda w: F.char_length(w) <= F.col("_longest")))).drop("_words")
     d = d.withColumn("_chars", F.aggregate("_classes", F.lit(0).cast("long"), lambda total, n: total + n))
     by_class = F.zip_with("_classes", "_ref_classes", lambda n, q: _term(n / F.col("_chars"), q))
     d = d.withColumn(
         "_starts",
-        F.expr("""filter(transform(_common, (w, j) ->
-                    CASE WHEN j = 0 OR w != get(_common, j - 1) THEN j END), j -> j IS NOT NULL)"""),
+        F.expr("""filter(transform(_short, (w, j) ->
+                    CASE WHEN j = 0 OR w != get(_short, j - 1) THEN j END), j -> j IS NOT NULL)"""),
     )
     d = d.withColumn(
         "_runs",
         F.expr("""filter(transform(_starts, (j, k) -> struct(
-                    (coalesce(get(_starts, k + 1), size(_common)) - j) / n_words AS p,
-                    get(_ref_shares, CAST(array_position(_ref_words, get(_common, j)) AS INT) - 1) AS q)),
+                    (coalesce(get(_starts, k + 1), size(_short)) - j) / n_words AS p,
+                    get(_ref_shares, CAST(array_position(_ref_words, get(_short, j)) AS INT) - 1) AS q)),
                   r -> r.q IS NOT NULL)"""),
     )
     known, seen = _sum(F.col("_ref_shares")), _sum(F.col("_runs.q"))
