@@ -154,6 +154,13 @@ def test_similar_groups(docs, empty):
     assert similar_sets.similar_groups(empty).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    copied, unique = " ".join(prose(11, 100)), " ".join(prose(12, 100))
+    d = spark.createDataFrame([(1, copied), (2, copied), (2, unique), (2, None)], "doc_id long, text string")
+    kept = similar_sets.keep_one_per_group(d).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(1, copied), (2, unique), (2, "")])
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}

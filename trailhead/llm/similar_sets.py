@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -218,6 +219,11 @@ def similar_groups(docs: DataFrame, percent: int = 75, rounds: int = 1) -> DataF
     Null, empty and blank texts have no shingles and link with nothing. Repeated rows stay and link.
     A null ``doc_id`` takes part and gets its group's smallest id. An empty table gives no rows.
     """
+    return named_groups(docs, percent, rounds).drop("node")
+
+
+def named_groups(docs: DataFrame, percent: int, rounds: int = 1) -> DataFrame:
+    """``similar_groups`` with ``node``, the name of each document's set."""
     named = save(document_sets(docs), "document_sets")
     sizes = named.filter("node IS NOT NULL").groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
@@ -257,14 +263,20 @@ def similar_groups(docs: DataFrame, percent: int = 75, rounds: int = 1) -> DataF
     d = named.join(label, "node", "left").withColumn("c", F.coalesce("component", "node"))
     least = d.filter("c IS NOT NULL").groupBy("c").agg(F.min("doc_id").alias("component_id"))
     d = d.join(least, "c", "left")
-    return d.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return d.select("doc_id", "node", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` with one row of each group of similar documents: the one with the smallest ``doc_id``.
 
-    Documents without shingles are in no group and stay, and so do rows that repeat a kept id.
+    Documents without shingles are in no group and stay, and so do rows that repeat a kept id. Of rows
+    with one id and different texts, each is judged by its own text.
     """
-    groups = similar_groups(docs, percent)
-    gone = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+
+    @F.pandas_udf("long")
+    def name(texts: pd.Series) -> pd.Series:
+        words = WordHashes()
+        return pd.Series([set_name(shingle_set(x, words)) for x in texts], dtype="Int64")
+
+    gone = named_groups(docs, percent).filter("doc_id != component_id").select("doc_id", F.col("node").alias("_node")).distinct()
+    return docs.withColumn("_node", name("text")).join(gone, ["doc_id", "_node"], "left_anti").select(*docs.columns)
