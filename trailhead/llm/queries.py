@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhead.llm import id_shards, licences, mixing, neighbours, packing, personal_data, quality, repeats, secret_scan
+from trailhead.llm import divergence, id_shards, licences, mixing, neighbours, packing, personal_data, quality, repeats, secret_scan
 from trailhead.llm import similar_sets
 from trailhead.tables import read_table
 
@@ -70,3 +70,8 @@ def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place and checksum, read back by key from files of raw token ids."""
     docs = read_table(spark, sf_dir, "documents")
     return id_shards.read_shards(id_shards.write_shards(docs, tokenizer_file("byte_bpe_50k.json")))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distances between the sources of each language and the words that set each source apart."""
+    return divergence.source_divergence(read_table(spark, sf_dir, "documents"))
