@@ -25,7 +25,7 @@ from trailhead.llm.components import save
 LEAST_DOCUMENTS = 10  # that hold a word, in its language
 TOP_WORDS = 10
 WORDS_AT_ONCE = 300_000  # distinct words that a task counts before it passes them on
-BLOCK_COUNTS = 1_000_000  # counts in a block of the index
+BLOCK_COUNTS = 50_000  # counts in a block of the index
 
 # Bytes to words: ASCII letters in lower case and all bytes of other characters stay, the rest parts words.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
