@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhead.llm.components import components, save
+from trailhead.llm.encoding import batches
 
 SHINGLE = 5
-MAX_WORDS = 1_000_000
+MAX_WORDS = 200_000  # whose hashes a task remembers
+TEXT_AT_ONCE = 8_000_000  # characters whose shingles a task holds
 BUCKET_SHINGLES = 2_000_000  # that one task compares at a time
 WITNESS = 0
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -70,8 +72,9 @@ def document_sets(docs: DataFrame) -> DataFrame:
     def name(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         for t in tables:
-            sets = [shingle_set(x, words) for x in t.column("text").to_pylist()]
-            node, n = pa.array(map(set_name, sets), pa.int64()), pa.array(map(len, sets), pa.int64())
+            sets = (shingle_set(x, words) for x in t.column("text").to_pylist())
+            names, sizes = zip(*((set_name(s), len(s)) for s in sets)) if len(t) else ((), ())
+            node, n = pa.array(names, pa.int64()), pa.array(sizes, pa.int64())
             yield pa.RecordBatch.from_arrays([t.column("doc_id"), node, n], names=["doc_id", "node", "n_shingles"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -115,9 +118,13 @@ def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
     def emit(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         for t in tables:
-            sets = {set_name(s): s for s in (shingle_set(x, words) for x in t.column("text").to_pylist()) if len(s)}
-            if not sets:
-                continue
+            texts = t.column("text").to_pylist()
+            for some in batches(texts, TEXT_AT_ONCE):
+                yield from pack(texts[some], words)
+
+    def pack(texts: list[str | None], words: WordHashes) -> Iterator[pa.RecordBatch]:
+        sets = {set_name(s): s for s in (shingle_set(x, words) for x in texts) if len(s)}
+        if sets:
             flat = np.concatenate(list(sets.values()))
             node = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()])
             flat = (flat >> np.uint64(40)) % np.uint64(buckets) << np.uint64(40) | flat & low
