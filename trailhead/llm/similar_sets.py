@@ -3,7 +3,8 @@
 Two sets with a Jaccard similarity of at least t differ in at most (1 - t) / (1 + t) of their summed
 sizes. Cut the domain into partitions: all but that many of a set's partitions hold the same in the
 other set. So of any one more partitions, taken in an order that all sets share, one agrees, and
-what it holds is a signature that both sets have. Sets meet by signature, are compared exactly and
+what it holds is a signature that both sets have. The order goes from rare to common, so that a passage
+in very many documents brings none together. Sets meet by signature, are compared exactly and
 end up in groups; within a group that is already connected no further pair is formed.
 """
 
@@ -25,6 +26,7 @@ from trailhead.llm.encoding import batches
 SHINGLE = 5
 MAX_WORDS = 200_000  # whose hashes a task remembers
 TEXT_AT_ONCE = 8_000_000  # characters whose shingles a task holds
+SIGNATURES_AT_ONCE = 500_000
 BUCKET_SHINGLES = 2_000_000  # that one task compares at a time
 WITNESS = 0
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -162,49 +164,48 @@ def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """``signature, node, n_shingles, need``: what the first partitions of each set hold, half more than can differ.
+    """``signature, node, n_shingles, band, need, spare``: what each partition of each set holds.
 
-    Of that many at least the smaller ``need`` of two similar sets agree, which tells them from sets
-    that have no more than a passage in common.
+    Of a set's signatures at most a known number can differ from those of a similar set. So the rarest of
+    them, that many and ``need`` more, have ``need`` in common with it; the ``spare`` most common ones can go.
 
     ``sets`` has ``node, n_shingles, shingles`` (the shared ones; others differ from every set anyway).
     Size bands grow by a factor of four. In each band the domain has twice as many partitions as a
     set has shingles at most, in the smallest band one for each shingle. A set goes to its own
     band and to that of the largest set it can be similar to, so a similar pair meets in one.
     """
+    names = ["signature", "node", "n_shingles", "band", "need", "spare"]
+
+    def packed(out: list[np.ndarray], numbers: list[tuple]) -> pa.RecordBatch:
+        rows = np.repeat(np.array(numbers, np.int64), [len(x) for x in out], axis=0)
+        return pa.RecordBatch.from_arrays([_signed(np.concatenate(out)), *map(pa.array, rows.T.copy())], names=names)
 
     def emit(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, numbers, total = [], [], 0
         for t in tables:
-            out, nodes, sizes, needs = [], [], [], []
             for node, n, shingles in zip(*(t.column(c) for c in ("node", "n_shingles", "shingles"))):
                 node, n = node.as_py(), n.as_py()
                 s = np.asarray(shingles.values).view(np.uint64)
                 most = n * 100 // percent
                 differ = (n + most) * (100 - percent) // (100 + percent)
                 for band in {max(4, (x.bit_length() + 1) // 2) for x in (n, most)}:
-                    mixed = scramble(s * ODD[0] + np.uint64(band))
-                    if band == 4:
-                        held = mixed
-                    else:
-                        part = (mixed % np.uint64(2 * 4**band)).astype(np.int64)
+                    held = scramble(s * ODD[0] + np.uint64(band))
+                    if band > 4:
+                        part = (held % np.uint64(2 * 4**band)).astype(np.int64)
                         order = np.argsort(part, kind="stable")
                         starts = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0])
-                        held = scramble(np.add.reduceat(mixed[order], starts) + part[order][starts].view(np.uint64))
-                    spare = differ // 2 + 1
-                    first = np.sort(held)[: differ + spare]
-                    out.append(first)
-                    nodes.append(np.full(len(first), node))
-                    sizes.append(np.full(len(first), n))
-                    needs.append(np.full(len(first), max(1, min(spare, len(held) - differ))))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(np.concatenate(out)), *(pa.array(np.concatenate(x)) for x in (nodes, sizes, needs))],
-                    names=["signature", "node", "n_shingles", "need"],
-                )
-
-    return sets.select("node", "n_shingles", "shingles").mapInArrow(
-        emit, "signature long, node long, n_shingles long, need long"
-    )
+                        held = scramble(np.add.reduceat(held[order], starts) + part[order][starts].view(np.uint64))
+                    need = max(1, min(differ // 8 + 1, len(held) - differ))
+                    out.append(held)
+                    numbers.append((node, n, band, need, max(0, len(held) - differ - need)))
+                    total += len(held)
+                if total > SIGNATURES_AT_ONCE:
+                    yield packed(out, numbers)
+                    out, numbers, total = [], [], 0
+        if out:
+            yield packed(out, numbers)
+
+    return sets.select("node", "n_shingles", "shingles").mapInArrow(emit, ", ".join(f"{x} long" for x in names))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -240,8 +241,12 @@ def named_groups(docs: DataFrame, percent: int, rounds: int = 1) -> DataFrame:
     held = held.join(sizes, "node").filter(100 * F.size("shingles") >= percent * F.col("n_shingles"))
     sets = save(held, "shared_sets")
     signed = signatures(sets, percent)
-    groups = signed.groupBy("signature").agg(F.min("node").alias("x"), F.max("node").alias("y")).filter("x != y")
-    signed = save(signed.join(groups.select("signature"), "signature"), "signatures")
+    groups = signed.groupBy("signature").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count(F.lit(1)).alias("holders"))
+    signed = signed.join(groups.filter("x != y").select("signature", "holders"), "signature")
+    # What a great many sets hold, such as a passage that all have in common, is left to the rarer signatures.
+    common = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("holders"), "signature"))
+    signed = signed.withColumn("common", common).filter("common > spare")
+    signed = save(signed.select("signature", "node", "n_shingles", "need"), "signatures")
     links, label = None, None
     for turn in range(rounds + 1):
         s = signed if label is None else signed.join(label, "node", "left")
