@@ -164,7 +164,7 @@ def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """``signature, node, n_shingles, band, need, spare``: what each partition of each set holds.
+    """``signature, node, n_shingles, n_shared, band, need, spare``: what each partition of each set holds.
 
     Of a set's signatures at most a known number can differ from those of a similar set. So the rarest of
     them, that many and ``need`` more, have ``need`` in common with it; the ``spare`` most common ones can go.
@@ -174,7 +174,7 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
     set has shingles at most, in the smallest band one for each shingle. A set goes to its own
     band and to that of the largest set it can be similar to, so a similar pair meets in one.
     """
-    names = ["signature", "node", "n_shingles", "band", "need", "spare"]
+    names = ["signature", "node", "n_shingles", "n_shared", "band", "need", "spare"]
 
     def packed(out: list[np.ndarray], numbers: list[tuple]) -> pa.RecordBatch:
         rows = np.repeat(np.array(numbers, np.int64), [len(x) for x in out], axis=0)
@@ -197,7 +197,7 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
                         held = scramble(np.add.reduceat(held[order], starts) + part[order][starts].view(np.uint64))
                     need = max(1, min(differ // 8 + 1, len(held) - differ))
                     out.append(held)
-                    numbers.append((node, n, band, need, max(0, len(held) - differ - need)))
+                    numbers.append((node, n, len(s), band, need, max(0, len(held) - differ - need)))
                     total += len(held)
                 if total > SIGNATURES_AT_ONCE:
                     yield packed(out, numbers)
@@ -246,23 +246,26 @@ def named_groups(docs: DataFrame, percent: int, rounds: int = 1) -> DataFrame:
     # What a great many sets hold, such as a passage that all have in common, is left to the rarer signatures.
     common = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("holders"), "signature"))
     signed = signed.withColumn("common", common).filter("common > spare")
-    signed = save(signed.select("signature", "node", "n_shingles", "need"), "signatures")
+    signed = save(signed.select("signature", "node", "n_shingles", "n_shared", "need"), "signatures")
     links, label = None, None
     for turn in range(rounds + 1):
         s = signed if label is None else signed.join(label, "node", "left")
         s = s.withColumn("c", F.col("node") if label is None else F.coalesce("component", "node"))
-        s = s.select("signature", "node", "n_shingles", "need", "c")
-        fits = F.expr(f"c != d AND 100 * least(n_shingles, m) >= {percent} * greatest(n_shingles, m)")
+        s = s.select("signature", "node", "n_shingles", "n_shared", "need", "c")
+        # Two sets have no more in common than either shares with any set.
+        fits = F.expr(f"c != d AND {100 + percent} * least(n_shared, h) >= {percent} * (n_shingles + m)")
         if turn < rounds:
-            # The pivot changes from turn to turn; map-side minima find it in groups of any size.
-            pivot = F.struct(F.xxhash64("c", F.lit(turn)), "node", "n_shingles", "c")
+            # The pivot has least of its own, as the origin of many edited copies; map-side minima find it in groups
+            # of any size. From turn to turn it changes where several are alike.
+            own = F.floor(100 * (1 - F.col("n_shared") / F.col("n_shingles")))
+            pivot = F.struct(own, F.xxhash64("c", F.lit(turn)), "node", "n_shingles", "n_shared", "c")
             p = s.groupBy("signature").agg(F.min(pivot).alias("p"), F.min("c").alias("lo"), F.max("c").alias("hi"))
-            p = p.filter("lo != hi").select("signature", F.col("p.node").alias("b"), F.col("p.n_shingles").alias("m"), F.col("p.c").alias("d"))
+            p = p.filter("lo != hi").select("signature", F.col("p.node").alias("b"), F.col("p.n_shingles").alias("m"), F.col("p.n_shared").alias("h"), F.col("p.c").alias("d"))
             pairs = s.join(p, "signature").filter(fits).groupBy(F.col("node").alias("a")).agg(F.mode("b").alias("b"))
         else:
             mixed = s.groupBy("signature").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo != hi")
             s = s.join(mixed.select("signature"), "signature")
-            other = s.toDF("signature", "b", "m", "need_b", "d")
+            other = s.toDF("signature", "b", "m", "h", "need_b", "d")
             pairs = s.join(other, "signature").filter(fits & F.expr("node < b")).groupBy(F.col("node").alias("a"), "b")
             # Sets that meet in two bands agree in either, so the sum is no less than what one band asks.
             pairs = pairs.agg(F.count(F.lit(1)).alias("n"), F.min(F.least("need", "need_b")).alias("least"))
