@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from trailhead.functions.timefn import floor_time
 from trailhead.operators.points import unique_points
+from trailhead.sinks import documents as document_files
 from trailhead.sinks import writers
 from trailhead.sources import documents as docs_src
 
 
 def _as_documents(spark, folder):
-    back = writers.read_line_documents(spark, folder)
+    back = document_files.read_line_documents(spark, folder)
     return back.select(F.col("target").alias("path"), F.lit(dt.datetime(2022, 1, 1)).alias("mtime"), "content")
 
 
@@ -23,7 +24,7 @@ def test_gpx_per_file_round_trip(spark, data_dir, scratch):
     src = unique_points(tp).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     tracks = src.select(F.col("file").alias("target"), "track_idx", "segment_idx", "seq", "lat", "lon", "ele",
                         floor_time("time").alias("time"))
-    writers.write_line_documents(writers.gpx_lines(tracks=tracks), f"{scratch}/gpx")
+    document_files.write_line_documents(writers.gpx_lines(tracks=tracks), f"{scratch}/gpx")
     back = docs_src.track_points(docs_src.gpx_documents(_as_documents(spark, f"{scratch}/gpx"))).collect()
     got = {}
     for r in back:
@@ -43,7 +44,7 @@ def test_kml_round_trip(spark, data_dir, scratch):
     lines = el.filter(F.col("kind") != "waypoint").withColumn(
         "group_idx", F.col("group_idx") * 2 + F.when(F.col("kind") == "track", 1).otherwise(0)
     ).select("target", "group_idx", "seq", "lat", "lon", "ele")
-    writers.write_line_documents(writers.kml_lines(pts, lines), f"{scratch}/kml")
+    document_files.write_line_documents(writers.kml_lines(pts, lines), f"{scratch}/kml")
     back = docs_src.kml_placemarks(_as_documents(spark, f"{scratch}/kml"))
     got = sorted(
         (r.file, r.kind, round(r.lat, 8), round(r.lon, 8), None if r.ele is None else round(r.ele, 3))

@@ -30,6 +30,7 @@ from trailhead.operators import (
 )
 from trailhead.operators.steps import with_steps
 from trailhead.session import configure, job_dir
+from trailhead.sinks import documents as document_files
 from trailhead.sinks import writers
 from trailhead.sources import documents as docs_src
 from trailhead.tables import read_table
@@ -323,7 +324,7 @@ def export_waypoints_by_region(spark: SparkSession, root: str) -> DataFrame:
     ranked.write.parquet(out + "/table")
     back = spark.read.parquet(out + "/table")
     lines = writers.gpx_lines(waypoints=back.select(F.col("region").alias("target"), F.col("rank").alias("seq"), "lat", "lon", "ele", "time", "name"))
-    writers.write_line_documents(lines, out + "/gpx")
+    document_files.write_line_documents(lines, out + "/gpx")
     return back.select("region", "rank", "file", "seq", "name", "lat", "lon")
 
 
@@ -334,7 +335,7 @@ def waypoint_cleanup_export(spark: SparkSession, root: str) -> DataFrame:
     rg = _t(spark, root, "regions")
     located = waypoints.with_coordinates(w)
     raw_tagged = regions.assign_regions(located, rg, other=regions.OTHER)
-    writers.write_line_documents(
+    document_files.write_line_documents(
         writers.gpx_lines(waypoints=raw_tagged.select(F.lit("raw").alias("target"), "seq", "lat", "lon", "ele", "time", "name", "cmt", "desc", "src", "sym")),
         out + "/raw_gpx",
     )
@@ -346,11 +347,11 @@ def waypoint_cleanup_export(spark: SparkSession, root: str) -> DataFrame:
     from trailhead.operators.ordered import global_rank
 
     ranked = global_rank(ranked, ["target"], [F.col("name").isNull(), F.coalesce("name", F.lit("")), F.col("file"), F.col("seq")], name="rank")
-    writers.write_line_documents(
+    document_files.write_line_documents(
         writers.gpx_lines(waypoints=ranked.drop("seq").withColumnRenamed("rank", "seq")), out + "/by_region_gpx"
     )
     device = ranked.withColumn("cmt", F.lit(None).cast("string")).withColumn("desc", F.lit(None).cast("string")).withColumn("src", F.lit(None).cast("string"))
-    writers.write_line_documents(writers.gpx_lines(waypoints=device.drop("seq").withColumnRenamed("rank", "seq")), out + "/device_gpx")
+    document_files.write_line_documents(writers.gpx_lines(waypoints=device.drop("seq").withColumnRenamed("rank", "seq")), out + "/device_gpx")
     writers.write_report(back.groupBy("region").agg(F.count(F.lit(1)).alias("n_waypoints")), out + "/region_counts")
     return back.select("region", "file", "seq", "name", "lat", "lon", "ele", "time", "desc", "sym")
 
@@ -495,20 +496,8 @@ def convert_corpus_to_csv(spark: SparkSession, root: str) -> DataFrame:
     rows.write.parquet(out + "/table")
     back = spark.read.parquet(out + "/table")
     order = F.create_map(F.lit("waypoint"), F.lit(0), F.lit("route"), F.lit(1), F.lit("track"), F.lit(2))[F.col("kind")]
-    (
-        back.withColumn("time", format_iso_utc("time"))
-        .withColumn("doc", writers.document_key(F.col("target")))
-        # An explicit count: byte-sized coalescing would leave a few tasks writing every document.
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc")
-        .sortWithinPartitions("doc", order, "seq")
-        .drop("target")
-        .write.partitionBy("doc")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(out + "/csv")
-    )
-    writers.write_document_index(back, out + "/csv")
+    lines = writers.csv_lines(back.withColumn("time", format_iso_utc("time")), [order, F.col("seq")])
+    document_files.write_line_documents(lines, out + "/csv")
     return back
 
 
@@ -523,7 +512,7 @@ def convert_corpus_to_kml(spark: SparkSession, root: str) -> DataFrame:
     lines = el.filter(F.col("kind") != "waypoint").withColumn(
         "group_idx", F.col("group_idx") * 2 + F.when(F.col("kind") == "track", 1).otherwise(0)
     ).select("target", "group_idx", "seq", "lat", "lon", "ele")
-    writers.write_line_documents(writers.kml_lines(pts, lines), out + "/kml")
+    document_files.write_line_documents(writers.kml_lines(pts, lines), out + "/kml")
     return el.groupBy("target").agg(
         F.count_if(F.col("kind") == "waypoint").alias("n_placemarks"),
         F.count_if(F.col("kind") != "waypoint").alias("n_line_points"),
@@ -561,7 +550,7 @@ def normalize_gpx_corpus(spark: SparkSession, root: str) -> DataFrame:
     tracks = spark.read.parquet(out + "/tracks")
     wpts = spark.read.parquet(out + "/waypoints")
     rte = spark.read.parquet(out + "/routes")
-    writers.write_line_documents(writers.gpx_lines(tracks=tracks, waypoints=wpts, routes=rte), out + "/gpx")
+    document_files.write_line_documents(writers.gpx_lines(tracks=tracks, waypoints=wpts, routes=rte), out + "/gpx")
     counts = (
         tracks.select("target", F.lit("track").alias("k"))
         .unionByName(wpts.select("target", F.lit("waypoint").alias("k")))
@@ -591,7 +580,7 @@ def minify_documents(spark: SparkSession, root: str) -> DataFrame:
     folded.write.parquet(out + "/table")
     back = spark.read.parquet(out + "/table")
     lines = back.select("target", F.struct(F.lit(0).alias("s")).alias("k"), F.col("content").alias("line"))
-    writers.write_line_documents(lines, out + "/folded")
+    document_files.write_line_documents(lines, out + "/folded")
     return back.select("path", "target", "bytes_before", "bytes_after", "content")
 
 
@@ -667,7 +656,7 @@ def write_gpx_per_file(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "write_gpx_per_file")
     tp = points.unique_points(_t(spark, root, "track_points")).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     tracks = tp.select(F.col("file").alias("target"), "track_idx", "segment_idx", "seq", "lat", "lon", "ele", floor_time("time").alias("time"))
-    writers.write_line_documents(writers.gpx_lines(tracks=tracks), out + "/gpx")
+    document_files.write_line_documents(writers.gpx_lines(tracks=tracks), out + "/gpx")
     # Points per (file, track, segment) first, so each count below runs over segments, not points.
     segs = tracks.groupBy("target", "track_idx", "segment_idx").agg(F.count(F.lit(1)).alias("_n"))
     return segs.groupBy(F.col("target").alias("file")).agg(

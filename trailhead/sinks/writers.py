@@ -1,12 +1,7 @@
-"""Writers: GPX and KML documents, delimited reports, daily history files, history chunks, grid layers.
-
-Documents are written as *lines*: every header, tag and point is one row with a
-sort key. Rows are range-partitioned on ``(target, key)`` and written with
-``partitionBy('doc')``, where ``doc`` is a short hash of the target path (paths can
-be longer than a file-system name allows). A document is the concatenation, in
-part-file name order, of the files in its ``doc=...`` folder; the ``_documents``
-table beside them maps every target path to its folder. No document is ever gathered
-into one row or one task, however large the track it holds.
+"""Writers: lines of GPX and KML documents, delimited reports, daily history files, history chunks, grid layers.
+
+Documents are made as *lines*: every header, tag and point is one row with a sort key, and
+:mod:`trailhead.sinks.documents` writes the lines of each target path as one file.
 """
 
 from __future__ import annotations
@@ -181,37 +176,14 @@ def kml_lines(placemarks_pts: DataFrame | None, placemarks_lines: DataFrame | No
     return out.select("r.target", "r.k", "r.line")
 
 
-def document_key(target: Column) -> Column:
-    """Short file-system-safe folder key for a document's target path."""
-    return F.substring(F.sha2(target, 256), 1, 24)
-
-
-def write_document_index(docs: DataFrame, out: str) -> None:
-    """The ``(target, doc)`` table of a document folder, under ``out/_documents``."""
-    docs.select("target").distinct().withColumn("doc", document_key(F.col("target"))).write.mode(
-        "errorifexists"
-    ).parquet(f"{out}/_documents")
-
-
-def write_line_documents(lines: DataFrame, out: str, partitions: int | None = None) -> str:
-    """Write ``(target, k, line)`` rows as one document per target under ``out/doc=.../``."""
-    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = lines.withColumn("doc", document_key(F.col("target")))
-    ordered = keyed.repartitionByRange(n, "doc", "k").sortWithinPartitions("doc", "k")
-    ordered.select("doc", "line").write.mode("errorifexists").partitionBy("doc").text(out)
-    write_document_index(lines, out)
-    return out
-
-
-def read_line_documents(spark: SparkSession, out: str) -> DataFrame:
-    """``(target, content)`` of documents written by ``write_line_documents``.
-
-    Meant for checks on modest outputs: each document becomes one row.
-    """
-    t = spark.read.text(out).withColumn("_f", F.input_file_name()).withColumn("_i", F.monotonically_increasing_id())
-    g = t.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("_f", "_i", "value"))).alias("_l"))
-    docs = g.select("doc", F.array_join(F.transform("_l", lambda s: s["value"]), "\n").alias("content"))
-    return spark.read.parquet(f"{out}/_documents").join(docs, "doc").select("target", "content")
+def csv_lines(rows: DataFrame, order: list[Column], target: str = "target") -> DataFrame:
+    """CSV document lines per ``target``: a header and one line a row, text kept exactly."""
+    names = [c for c in rows.columns if c != target]
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    head = rows.select(target).distinct().select(_line(F.col(target), 0, 0, 0, 0, F.lit(",".join(names))).alias("r"))
+    keys = [*order, *[F.lit(0)] * (3 - len(order))]
+    body = rows.select(_line(F.col(target), 1, *keys, F.to_csv(F.struct(*names), options)).alias("r"))
+    return head.unionByName(body).select("r.target", "r.k", "r.line")
 
 
 def verbatim_csv(io):
