@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhead.functions.paths import has_extension
+from trailhead.functions.paths import base_name, has_extension
 from trailhead.functions.timefn import floor_time
 from trailhead.operators.points import TRACK_COLUMNS, unique_points
-from trailhead.sources.documents import gpx_documents, latest_documents, track_points
+from trailhead.sources.documents import gpx_documents, latest_documents, track_points, waypoints
 
 
 def changed_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -63,6 +63,22 @@ def refreshed_manifest(manifest: DataFrame, listing: DataFrame, docs: DataFrame)
     return keep.unionByName(read)
 
 
+def waypoint_documents(docs: DataFrame, leave_out: str = "orig") -> DataFrame:
+    """GPX documents whose base name lacks ``leave_out`` in any case."""
+    return docs.filter(has_extension("path", "gpx") & ~F.lower(base_name("path")).contains(leave_out))
+
+
+def refresh_waypoints(store: DataFrame, docs: DataFrame) -> DataFrame:
+    """``store`` with all rows of each path in ``docs`` replaced by the waypoints of its latest document.
+
+    A document without waypoints, or one that can't be read, leaves none of its path. Empty texts become null.
+    """
+    kept = store.join(docs.select(F.col("path").alias("file")), "file", "left_anti").select(*store.columns)
+    new = waypoints(gpx_documents(latest_documents(docs)))
+    texts = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in new.schema if f.dataType.typeName() == "string" and f.name != "file"}
+    return kept.unionByName(new.withColumns(texts).select(*store.columns))
+
+
 def store_file_index(points: DataFrame, manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """Per stored file: counts, time span, extent, the manifest's mtime and the catalogue state."""
     p = unique_points(points).withColumn("time", floor_time("time"))

@@ -16,6 +16,8 @@ from trailhead.functions.geo import mercator_x, mercator_y
 from trailhead.functions.paths import base_name, folder, has_extension, insert_before_extension, with_suffix
 from trailhead.functions.timefn import floor_time, format_iso_utc
 from trailhead.operators import (
+    areas,
+    copies,
     duplicates,
     edit,
     grid,
@@ -28,8 +30,9 @@ from trailhead.operators import (
     totals,
     waypoints,
 )
+from trailhead.operators.ordered import global_rank
 from trailhead.operators.steps import with_steps
-from trailhead.session import configure, job_dir
+from trailhead.session import configure, job_dir, save
 from trailhead.sinks import documents as document_files
 from trailhead.sinks import writers
 from trailhead.sources import documents as docs_src
@@ -255,6 +258,37 @@ def duplicate_recording_report(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.duplicate_recording_report(_t(spark, root, "track_points"))
 
 
+def remove_duplicate_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Which files a kept file contains; the point store without them is written, untimed points included."""
+    out = job_dir(spark, "remove_duplicate_recordings")
+    tp = _t(spark, root, "track_points")
+    copies.redundant_recordings(tp).write.parquet(out + "/files")
+    files = spark.read.parquet(out + "/files")
+    tp.join(files.filter("NOT kept").select("file"), "file", "left_anti").select(*tp.columns).write.parquet(out + "/store")
+    return files
+
+
+def recording_overlap_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Files recorded at the same place and time, as two sorted text reports: per slot and over all slots."""
+    out = job_dir(spark, "recording_overlap_reports")
+    cells = duplicates.colocated_cells(_t(spark, root, "track_points")).withColumn("files", F.array_join("files", " "))
+    full = save(cells.groupBy("slot", "files").agg(F.count(F.lit(1)).alias("n_cells")), "overlaps_by_slot")
+    totals = full.groupBy("files").agg(F.sum("n_cells").alias("n_cells")).withColumn("slot", F.lit(None).cast("timestamp"))
+    found = []
+    for name, rows, order in (("full", full, ["files", "slot"]), ("totals", totals, ["n_cells", "files"])):
+        rows = save(global_rank(rows, [], order, name="line"), f"overlap_report_{name}")
+        text = ["slot", "files", "n_cells"] if name == "full" else ["n_cells", "files"]
+        # Part files follow one another in line order.
+        writers.write_report(rows.orderBy("line").select(*text), f"{out}/{name}")
+        found.append(rows.select(F.lit(name).alias("report"), "line", "slot", "files", "n_cells"))
+    return found[0].unionByName(found[1])
+
+
+def revisited_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Connected areas of 500 m cells that were visited on more than one day."""
+    return areas.revisited_areas(_t(spark, root, "track_points"))
+
+
 # --- regions and waypoints -------------------------------------------------------------------
 
 
@@ -637,6 +671,18 @@ def refresh_point_store(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out + "/store")
 
 
+def refresh_waypoint_store(spark: SparkSession, root: str) -> DataFrame:
+    """The waypoint store with every changed document's waypoints replaced, tagged with regions, as a new snapshot."""
+    out = job_dir(spark, "refresh_waypoint_store")
+    docs = incremental.waypoint_documents(_t(spark, root, "gpx_documents"))
+    _report_corrupt(spark, docs, "refresh_waypoint_store_corrupt")
+    store = incremental.refresh_waypoints(_t(spark, root, "waypoints"), docs)
+    tagged = regions.assign_regions(store, _t(spark, root, "regions"))
+    tagged.select(*store.columns, "region").write.parquet(out + "/store")
+    docs.select("path", "mtime").write.parquet(out + "/manifest")
+    return spark.read.parquet(out + "/store")
+
+
 def changed_files(spark: SparkSession, root: str) -> DataFrame:
     return incremental.changed_files(_t(spark, root, "file_listing"), _t(spark, root, "store_manifest"))
 

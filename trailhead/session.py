@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "trailhead.output.dir"
 
@@ -48,3 +48,10 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``, never reused by another run."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def save(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` into a fresh shared folder and read it back, so that later steps don't repeat its work."""
+    out = job_dir(df.sparkSession, name)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
