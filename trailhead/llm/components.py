@@ -1,42 +1,15 @@
-"""Connected components of a table of links, without gathering links anywhere."""
+"""Connected components of a table of links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trailhead.session import job_dir
+from trailhead.operators.graph import connected_parts
+from trailhead.session import save
 
-
-def save(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` into a fresh shared folder and read it back, so that later steps don't repeat its work."""
-    out = job_dir(df.sparkSession, name)
-    df.write.parquet(out)
-    return df.sparkSession.read.parquet(out)
-
-
-def _stars(e: DataFrame) -> DataFrame:
-    """One round of star contraction on links ``u > v``; every link moves towards its part's smallest node."""
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-    large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-    least = large.groupBy("u").agg(F.min("v").alias("m"))
-    small = large.join(least, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return small.unionByName(least.withColumnRenamed("m", "v")).distinct()
+__all__ = ["components", "save"]
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every linked node; ``component`` is the smallest node it is reachable from.
-
-    ``links`` has columns ``a`` and ``b``. Each round is a few joins and map-side combined minima, so a
-    node with very many links is no burden to one task. Rounds grow with the logarithm of the longest path.
-    """
-    e = links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    e, before = save(e, "links"), None
-    while True:
-        state = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        e, before = save(_stars(e), "links"), state
-    own = e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return e.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(own)
+    """``node, component`` for every linked node; ``component`` is the smallest node it is reachable from."""
+    return connected_parts(links).withColumnRenamed("part", "component")
