@@ -27,6 +27,7 @@ SHINGLE = 5
 MAX_WORDS = 200_000  # whose hashes a task remembers
 TEXT_AT_ONCE = 8_000_000  # characters whose shingles a task holds
 SIGNATURES_AT_ONCE = 500_000
+FIRST_SIGNATURES = 64  # that a set lists so that pairs need not meet in each signature they share
 BUCKET_SHINGLES = 2_000_000  # that one task compares at a time
 WITNESS = 0
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -187,17 +188,21 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
                 node, n = node.as_py(), n.as_py()
                 s = np.asarray(shingles.values).view(np.uint64)
                 most = n * 100 // percent
-                differ = (n + most) * (100 - percent) // (100 + percent)
+                # What no other set has is part of the difference to each.
+                differ = (n + most) * (100 - percent) // (100 + percent) - (n - len(s))
                 for band in {max(4, (x.bit_length() + 1) // 2) for x in (n, most)}:
                     held = scramble(s * ODD[0] + np.uint64(band))
-                    if band > 4:
+                    limit = differ
+                    if band == 4:
+                        limit = min(differ, n * (100 - percent) // 100 - (n - len(s)))
+                    else:
                         part = (held % np.uint64(2 * 4**band)).astype(np.int64)
                         order = np.argsort(part, kind="stable")
                         starts = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0])
                         held = scramble(np.add.reduceat(held[order], starts) + part[order][starts].view(np.uint64))
-                    need = max(1, min(differ // 8 + 1, len(held) - differ))
+                    need = max(1, min(limit // 8 + 1, len(held) - limit))
                     out.append(held)
-                    numbers.append((node, n, len(s), band, need, max(0, len(held) - differ - need)))
+                    numbers.append((node, n, len(s), band, need, max(0, len(held) - limit - need)))
                     total += len(held)
                 if total > SIGNATURES_AT_ONCE:
                     yield packed(out, numbers)
@@ -260,16 +265,23 @@ def named_groups(docs: DataFrame, percent: int, rounds: int = 1) -> DataFrame:
             own = F.floor(100 * (1 - F.col("n_shared") / F.col("n_shingles")))
             pivot = F.struct(own, F.xxhash64("c", F.lit(turn)), "node", "n_shingles", "n_shared", "c")
             p = s.groupBy("signature").agg(F.min(pivot).alias("p"), F.min("c").alias("lo"), F.max("c").alias("hi"))
-            p = p.filter("lo != hi").select("signature", F.col("p.node").alias("b"), F.col("p.n_shingles").alias("m"), F.col("p.n_shared").alias("h"), F.col("p.c").alias("d"))
+            names = {"node": "b", "n_shingles": "m", "n_shared": "h", "c": "d"}
+            p = p.filter("lo != hi").select("signature", *(F.col(f"p.{x}").alias(y) for x, y in names.items()))
             pairs = s.join(p, "signature").filter(fits).groupBy(F.col("node").alias("a")).agg(F.mode("b").alias("b"))
         else:
             mixed = s.groupBy("signature").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo != hi")
             s = s.join(mixed.select("signature"), "signature")
-            other = s.toDF("signature", "b", "m", "h", "need_b", "d")
-            pairs = s.join(other, "signature").filter(fits & F.expr("node < b")).groupBy(F.col("node").alias("a"), "b")
-            # Sets that meet in two bands agree in either, so the sum is no less than what one band asks.
-            pairs = pairs.agg(F.count(F.lit(1)).alias("n"), F.min(F.least("need", "need_b")).alias("least"))
-            pairs = pairs.filter("n >= least").select("a", "b")
+            held = s.groupBy("node").agg(F.array_sort(F.collect_list("signature")).alias("held"))
+            held = held.select("node", F.slice("held", 1, FIRST_SIGNATURES).alias("held"), (F.size("held") <= FIRST_SIGNATURES).alias("all"))
+            s = s.join(held, "node").select("signature", "node", "n_shingles", "n_shared", "need", "c", "held", "all")
+            other = s.toDF("signature", "b", "m", "h", "need_b", "d", "held_b", "all_b")
+            # Two sets may meet in many signatures; the least that both list brings them together. Where the lists
+            # are complete they tell whether enough is shared; where they have nothing in common, every meeting counts.
+            both = F.array_intersect("held", "held_b")
+            once = F.coalesce(F.array_min(both) == F.col("signature"), F.lit(True))
+            enough = (F.size(both) >= F.least("need", "need_b")) | ~(F.col("all") & F.col("all_b"))
+            pairs = s.join(other, "signature").filter(fits & F.expr("node < b") & once & enough)
+            pairs = pairs.select(F.col("node").alias("a"), "b").distinct()
         found = save(_similar(pairs, sets, percent), "similar_pairs")
         if label is not None and found.isEmpty():
             continue
