@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhead.functions.timefn import epoch_hour, is_timed, seconds_between
-from trailhead.operators.ordered import global_rank, seq_bucket, time_order_bucket, with_position
+from trailhead.functions.geo import distance_m, is_finite
+from trailhead.functions.timefn import epoch_hour, floor_time, is_timed, seconds_between
+from trailhead.operators.ordered import global_rank, seq_bucket, time_order_bucket, with_known, with_position
 from trailhead.operators.points import unique_points
 from trailhead.operators.steps import with_document_steps
 
@@ -199,3 +200,42 @@ def simplify_tracks(points: DataFrame, error_km: float = 0.002) -> DataFrame:
         return pdf[keep]
 
     return p.groupBy("file").applyInPandas(per_file, schema="file string, seq bigint, lat double, lon double, time timestamp")
+
+
+FILL_SECONDS = 600
+FILL_METRES = 100_000
+
+
+def fill_missing_points(points: DataFrame, seconds: int = FILL_SECONDS, metres: float = FILL_METRES) -> DataFrame:
+    """``file, seq, time, lat, lon, time_filled, position_filled``: gaps filled evenly between the known neighbours.
+
+    ``points`` has each ``(file, seq)`` once. Times are filled where the known ones around lie up to ``seconds`` apart
+    and not in reverse, places where they lie up to ``metres`` apart. What can't be filled is null.
+    """
+    located = is_finite("lat") & is_finite("lon")
+    p = points.select(
+        "file", "seq", floor_time("time").alias("time"), F.when(located, F.col("lat")).alias("lat"), F.when(located, F.col("lon")).alias("lon")
+    )
+    order = [F.col("seq")]
+    p = with_position(p, ["file"], order, seq_bucket("seq"))
+    a, b = F.col("before"), F.col("after")
+    k, n = F.col("pos") - a["pos"], b["pos"] - a["pos"]
+
+    p = with_known(p, ["file"], order, seq_bucket("seq"), F.col("time").isNotNull(), ["pos", "time"])
+    start, span = F.unix_micros(a["time"]), F.unix_micros(b["time"]) - F.unix_micros(a["time"])
+    between = F.when(span.between(0, seconds * 1_000_000), F.timestamp_micros(start + F.call_function("div", span * k, n)))
+    p = p.withColumn("filled", F.when(F.col("time").isNull(), between))
+    p = p.withColumn("time_filled", F.col("filled").isNotNull()).withColumn("time", F.coalesce("time", "filled")).drop("before", "after", "filled")
+
+    p = with_known(p, ["file"], order, seq_bucket("seq"), F.col("lat").isNotNull(), ["pos", "lat", "lon"])
+    near = F.col("lat").isNull() & (distance_m(a["lat"], a["lon"], b["lat"], b["lon"]) <= metres)
+    turn = b["lon"] - a["lon"]
+    turn = F.when(turn > 180, turn - 360).when(turn < -180, turn + 360).otherwise(turn)
+    lon = a["lon"] + turn * k / n
+    lon = F.when(lon > 180, lon - 360).when(lon < -180, lon + 360).otherwise(lon)
+    place = F.when(near, F.struct((a["lat"] + (b["lat"] - a["lat"]) * k / n).alias("lat"), lon.alias("lon")))
+    p = p.withColumn("place", place)
+    return p.select(
+        "file", "seq", "time", F.coalesce("lat", "place.lat").alias("lat"), F.coalesce("lon", "place.lon").alias("lon"),
+        "time_filled", F.col("place").isNotNull().alias("position_filled"),
+    )

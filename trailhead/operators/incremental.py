@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailhead.functions.geo import is_finite, mercator_x, mercator_y, snap_index
 from trailhead.functions.paths import base_name, has_extension
 from trailhead.functions.timefn import floor_time
+from trailhead.operators.grid import grid_density
 from trailhead.operators.points import TRACK_COLUMNS, unique_points
+from trailhead.session import save
 from trailhead.sources.documents import gpx_documents, latest_documents, track_points, waypoints
 
 
@@ -63,6 +66,29 @@ def refreshed_manifest(manifest: DataFrame, listing: DataFrame, docs: DataFrame)
     return keep.unionByName(read)
 
 
+def density_changes(points: DataFrame, manifest: DataFrame, listing: DataFrame, docs: DataFrame, res: float = 500) -> DataFrame:
+    """Cells whose counts differ after a scan: ``ix, iy``, the old counts and the new ones, 0 for an empty cell.
+
+    Files whose ``mtime`` is as stored keep their points, all others give way to what ``docs`` hold. Only cells
+    with points of a changed, new or deleted file can differ, so only these are counted again.
+    """
+    keep = unchanged_paths(manifest, listing).distinct()
+    by_file = keep.withColumnRenamed("path", "file")
+    fresh = track_points(gpx_documents(docs.join(keep, "path", "left_anti")), 2).select(*TRACK_COLUMNS)
+    fresh = save(fresh, "fresh_points")
+    points = points.select(*TRACK_COLUMNS)
+    cells = [snap_index(mercator_x("lon"), res).alias("ix"), snap_index(mercator_y("lat"), res).alias("iy")]
+    moved = points.join(by_file, "file", "left_anti").unionByName(fresh)
+    touched = save(moved.filter(is_finite("lat") & is_finite("lon")).select(*cells).distinct(), "touched_cells")
+    there = lambda p: p.select("*", *cells).join(touched, ["ix", "iy"], "left_semi").select(*TRACK_COLUMNS)
+    names = ["n_points", "n_days", "n_hours"]
+    old = grid_density(there(points), res).toDF("ix", "iy", "old_points", "old_days", "old_hours")
+    new = grid_density(there(points.join(by_file, "file", "left_semi").unionByName(fresh)), res)
+    both = old.join(new, ["ix", "iy"], "full").fillna(0)
+    same = F.struct("old_points", "old_days", "old_hours") == F.struct(*names)
+    return both.filter(~same)
+
+
 def waypoint_documents(docs: DataFrame, leave_out: str = "orig") -> DataFrame:
     """GPX documents whose base name lacks ``leave_out`` in any case."""
     return docs.filter(has_extension("path", "gpx") & ~F.lower(base_name("path")).contains(leave_out))

@@ -84,6 +84,33 @@ def with_previous(
     return out.drop("_in", "_edge", _BKT, *okeys)
 
 
+def with_known(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], bucket: Column, known: Column, carry: Sequence[str]
+) -> DataFrame:
+    """Add ``before`` and ``after``: structs of ``carry`` from the nearest rows of the group where ``known`` holds.
+
+    A known row is its own nearest one. ``order`` and ``bucket`` are as for ``with_previous``.
+    """
+    group = list(group)
+    okeys = [f"_o{i}" for i in range(len(order))]
+    d = df.withColumn(_BKT, bucket).withColumns(dict(zip(okeys, order)))
+    d = d.withColumn("_known", F.when(known, F.struct(*carry)))
+    rows = Window.partitionBy(*group, _BKT).orderBy(*okeys)
+    back, ahead = rows.rowsBetween(Window.unboundedPreceding, 0), rows.rowsBetween(0, Window.unboundedFollowing)
+    d = d.withColumn("_b", F.last("_known", ignorenulls=True).over(back)).withColumn("_a", F.first("_known", ignorenulls=True).over(ahead))
+    place = F.when(F.col("_known").isNotNull(), F.struct(*okeys))
+    ends = d.groupBy(*group, _BKT).agg(F.min_by("_known", place).alias("_first"), F.max_by("_known", place).alias("_last"))
+    buckets = Window.partitionBy(*group).orderBy(_BKT)
+    edges = ends.select(
+        *group, _BKT,
+        F.last("_last", ignorenulls=True).over(buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("_eb"),
+        F.first("_first", ignorenulls=True).over(buckets.rowsBetween(1, Window.unboundedFollowing)).alias("_ea"),
+    )
+    out = d.join(edges, [*group, _BKT], "left")
+    out = out.withColumn("before", F.coalesce("_b", "_eb")).withColumn("after", F.coalesce("_a", "_ea"))
+    return out.drop("_b", "_a", "_eb", "_ea", "_known", _BKT, *okeys)
+
+
 def with_position(
     df: DataFrame,
     group: Sequence[str],

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from trailhead.functions.geo import distance_m, ecef_unit_cube, is_finite
 from trailhead.functions.paths import base_name
 from trailhead.functions.timefn import floor_time
+from trailhead.operators.graph import connected_parts
 from trailhead.operators.ordered import global_rank
 from trailhead.operators.regions import OTHER, assign_regions
+from trailhead.session import save
 
 # The GPX attributes that make two saved waypoints the same waypoint.
 WAYPOINT_ATTRIBUTES = [
@@ -127,6 +129,33 @@ def close_pairs(waypoints: DataFrame, radius_m: float = 10.0, round_to: int | No
     )
 
 
+def merge_repeated(waypoints: DataFrame, radius_m: float = 10.0) -> DataFrame:
+    """One row per place: waypoints closer than ``radius_m`` to one another, directly or through others.
+
+    ``file, seq, lat, lon`` are those of the member with the least file, then ``seq``; ``name`` is the most
+    frequent one, on a tie the least; ``names`` has all. Waypoints without coordinates are left out. Equal
+    coordinates count as one spot before distances are taken, so a place saved very often is no more work.
+    """
+    w = with_coordinates(waypoints)
+    spots = save(global_rank(w.select("lat", "lon").distinct(), [], ["lat", "lon"], name="spot"), "waypoint_spots")
+    empty = [F.lit(None).cast(t).alias(c) for c, t in (("name", "string"), ("time", "timestamp"), ("ele", "double"))]
+    pairs = close_pairs(spots.select(F.lit("").alias("file"), F.col("spot").alias("seq"), *empty, "lat", "lon"), radius_m, None)
+    places = connected_parts(pairs.select(F.col("seq_a").alias("a"), F.col("seq_b").alias("b"))).withColumnRenamed("node", "spot")
+    spots = spots.join(places, "spot", "left").select("lat", "lon", F.coalesce("part", "spot").alias("place"))
+    w = save(w.join(spots, ["lat", "lon"]).select("place", "file", "seq", "lat", "lon", "name", "time"), "waypoint_places")
+    names = w.filter("name IS NOT NULL").groupBy("place", "name").agg(F.count(F.lit(1)).alias("n"))
+    names = names.groupBy("place").agg(F.min(F.struct(-F.col("n"), "name")).alias("top"), F.array_sort(F.collect_list("name")).alias("names"))
+    files = w.select("place", "file").distinct().groupBy("place").agg(F.count(F.lit(1)).alias("n_files"))
+    places = w.groupBy("place").agg(
+        F.min(F.struct("file", "seq", "lat", "lon")).alias("first"), F.count(F.lit(1)).alias("n_waypoints"),
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+    )
+    return places.join(files, "place").join(names, "place", "left").select(
+        "first.*", F.col("top.name").alias("name"), F.coalesce("names", F.array().cast("array<string>")).alias("names"),
+        "n_waypoints", "n_files", "first_time", "last_time",
+    )
+
+
 VISIT_RADIUS_M = 50.0
 
 

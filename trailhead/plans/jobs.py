@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhead.functions.geo import mercator_x, mercator_y
+from trailhead.functions.geo import cell_centre, mercator_x, mercator_y
 from trailhead.functions.paths import base_name, folder, has_extension, insert_before_extension, with_suffix
 from trailhead.functions.timefn import floor_time, format_iso_utc
 from trailhead.operators import (
@@ -32,9 +32,9 @@ from trailhead.operators import (
 )
 from trailhead.operators.ordered import global_rank
 from trailhead.operators.steps import with_steps
-from trailhead.session import configure, job_dir, save
+from trailhead.session import configure, job_dir, save, shared_dir
 from trailhead.sinks import documents as document_files
-from trailhead.sinks import writers
+from trailhead.sinks import layers, writers
 from trailhead.sources import documents as docs_src
 from trailhead.tables import read_table
 
@@ -206,10 +206,29 @@ def grid_pyramid(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "grid_pyramid")
     grid.grid_pyramid(_t(spark, root, "track_points")).write.parquet(out + "/grid")
     g = spark.read.parquet(out + "/grid")
-    writers.write_grid_layers(g, out + "/layers")
+    layers.write_grid_layers(g, layer_store(spark))
     return g
 
 
+def layer_store(spark: SparkSession) -> str:
+    """Where the archive's named grid layers lie, from run to run."""
+    return f"{shared_dir(spark)}/grid_layers"
+
+
+def refresh_density_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the 500 m grid that a new scan changes, before and after; the refreshed layers replace the old ones."""
+    tables = [_t(spark, root, name) for name in ("track_points", "store_manifest", "file_listing", "gpx_documents")]
+    changes = save(incremental.density_changes(*tables, res=500), "density_changes")
+    old = grid.grid_density(tables[0], res=500).join(changes.select("ix", "iy"), ["ix", "iy"], "left_anti")
+    new = old.unionByName(changes.filter("n_points > 0").select(*old.columns))
+    new = new.select(
+        F.lit("all").alias("cohort"), F.lit(None).cast("int").alias("year"), F.lit(500).alias("res"), "*",
+        cell_centre("ix", 500).alias("x"), cell_centre("iy", 500).alias("y"),
+    )
+    layers.write_grid_layers(save(new, "density_grid"), layer_store(spark))
+    return changes
+
+
 def occupied_cells(spark: SparkSession, root: str) -> DataFrame:
     return grid.count_occupied_cells(_t(spark, root, "track_points"))
 
@@ -289,6 +308,12 @@ def revisited_areas(spark: SparkSession, root: str) -> DataFrame:
     return areas.revisited_areas(_t(spark, root, "track_points"))
 
 
+def fill_missing_points(spark: SparkSession, root: str) -> DataFrame:
+    """Track points with missing times and places filled from their neighbours where these are near."""
+    recorded = points.filter_paths(_t(spark, root, "track_points"), exclude=("/Plans/",))
+    return edit.fill_missing_points(points.unique_points(recorded))
+
+
 # --- regions and waypoints -------------------------------------------------------------------
 
 
@@ -327,6 +352,18 @@ def close_pairs(spark: SparkSession, root: str) -> DataFrame:
     return waypoints.close_pairs(_t(spark, root, "waypoints"), radius_m=10.0)
 
 
+def merge_repeated_waypoints(spark: SparkSession, root: str) -> DataFrame:
+    """One waypoint per place saved once or more; all places are written as one GPX document."""
+    out = job_dir(spark, "merge_repeated_waypoints")
+    places = save(waypoints.merge_repeated(_t(spark, root, "waypoints"), radius_m=10.0), "merged_waypoints")
+    named = places.select(
+        F.lit("places.gpx").alias("target"), F.xxhash64("file", "seq").alias("seq"), "lat", "lon", F.lit(None).cast("double").alias("ele"),
+        F.col("first_time").alias("time"), "name",
+    )
+    document_files.write_line_documents(writers.gpx_lines(waypoints=named), out)
+    return places
+
+
 def close_pair_file_counts(spark: SparkSession, root: str) -> DataFrame:
     pairs = waypoints.close_pairs(_t(spark, root, "waypoints"), radius_m=10.0, round_to=None)
     return waypoints.close_pair_file_counts(pairs, radius_m=10.0)

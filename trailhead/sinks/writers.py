@@ -240,38 +240,3 @@ def chunk_history(raw: DataFrame, out: str, n: int = 10_000) -> DataFrame:
     raw.write.mode("errorifexists").option("maxRecordsPerFile", n).option("ignoreNullFields", False).json(out)
     back = raw.sparkSession.read.schema(raw.schema).json(out).withColumn("_f", F.input_file_name())
     return back.groupBy("_f").agg(F.count(F.lit(1)).alias("n_records")).select("n_records")
-
-
-# Rows of the long layer table written per task when grid layers are saved.
-LAYER_ROWS_PER_TASK = 4_000_000
-
-
-def write_grid_layers(grid: DataFrame, out: str) -> str:
-    """One layer per cohort, period, resolution and measure, replacing a layer of the same name.
-
-    Layers are Parquet partitions ``cohort=<c>/layer=<name>``, written with dynamic partition
-    overwrite so a rerun replaces exactly the layers it produces. Rows are range-partitioned
-    on ``(cohort, layer, ix, iy)`` into at most about ``LAYER_ROWS_PER_TASK`` rows per task
-    (and no fewer tasks than the cluster's default parallelism): a fine
-    all-time layer spreads over as many tasks as its size needs, while small coarse layers
-    share one task and one file.
-    """
-    from trailhead.functions.paths import layer_name
-
-    measures = F.explode(
-        F.array(
-            F.struct(F.lit("point cnt").alias("m"), F.col("n_points").alias("value")),
-            F.struct(F.lit("days cnt").alias("m"), F.col("n_days").alias("value")),
-            F.struct(F.lit("hour cnt").alias("m"), F.col("n_hours").alias("value")),
-        )
-    )
-    long = grid.select("cohort", "year", "res", "ix", "iy", "x", "y", measures.alias("_m")).select(
-        "cohort", "year", "res", "ix", "iy", "x", "y", F.col("_m.m").alias("measure"), F.col("_m.value").alias("value")
-    )
-    long = long.withColumn("layer", layer_name(F.col("year"), F.col("res"), F.col("measure")))
-    spark = grid.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, -(-grid.count() * 3 // LAYER_ROWS_PER_TASK))
-    ranged = long.repartitionByRange(n, "cohort", "layer", "ix", "iy")
-    writer = ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("cohort", "layer").parquet(out)
-    return out
