@@ -33,7 +33,7 @@ def plain_fill(rows):
             out[i][1], out[i][3] = times[a] + timedelta(microseconds=span * (i - a) // (b - a)), True
     for i, (a, b) in gaps(lons).items():
         turn = (lons[b] - lons[a] + 540) % 360 - 180
-        if abs(turn) < 0.8:
+        if abs(turn) < 0.85:  # 0.9 degrees are just over 100 km
             out[i][2], out[i][4] = (lons[a] + turn * (i - a) / (b - a) + 180) % 360 - 180, True
     return out
 
