@@ -109,9 +109,9 @@ def test_personal_data(docs, empty):
 def test_each_disguise_alone_in_a_text(left, right):
     """Made-up addresses, each with a single disguised sign and no other word around."""
     signs = [f"{left}{gap}{sign}{gap}{right}" for sign in ("at", "AT", "@") for gap in ("", " ")]
-    hidden = [f"jo{at}example.com" for at in [*signs, *(f" {s} " for s in signs), " @ ", "@ ", " @", " at "]]
+    hidden = [f"jo{at}example.com" for at in [*signs, *(f" {s} " for s in signs), " @ ", "@ ", " @"]]
     dots = [f"{left}{gap}{sign}{gap}{right}" for sign in ("dot", "Dot", ".") for gap in ("", " ")]
-    hidden += [f"jo@example{dot}com" for dot in [*dots, *(f" {d} " for d in dots), " dot "]]
+    hidden += [f"jo{at}example{dot}com" for at in ("@", " at ") for dot in [*dots, *(f" {d} " for d in dots), " dot "]]
     for text in hidden:
         assert personal_data.personal_spans(text) == [(0, 0, len(text), True)], text
     for dot in [*dots, " dot "]:
@@ -119,6 +119,11 @@ def test_each_disguise_alone_in_a_text(left, right):
         assert personal_data.personal_spans(text) == [(1, 0, len(text), True)], text
 
 
+def test_the_word_at_in_prose_is_no_disguise():
+    for text in ("Visit us at example.com today.", "We arrived at noon.Then it rained.", "Look at the dot on the map."):
+        assert personal_data.personal_spans(text) == []
+
+
 def test_similar_groups_against_all_pairs(spark):
     """Copies with few to many edits, around the threshold, and texts that share only a passage."""
     r, rows = random.Random(7), []

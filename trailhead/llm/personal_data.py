@@ -40,10 +40,15 @@ SPELLED_PARTS = {*DIGIT_OF, *"0123456789"}
 _one = "(?:" + "|".join(sorted(DIGIT_OF, key=len, reverse=True)) + "|[0-9])"
 SPELLED_RUN = re.compile(rf"(?i)\b(?:plus )?{_one}(?:[ ,.-]{{1,2}}{_one}){{6,}}\b")
 SPELLED_WORD = re.compile(r"(?i)[^\W\d_]+|[0-9]")
-AT = r"(?:\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?| at )"
-DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?| dot |\.)"
-HIDDEN_EMAIL = re.compile(rf"(?i)(?<=[a-z0-9_%+-])(?:{AT}|\s?@\s?)(?=[a-z0-9-]+(?:{DOT}[a-z0-9-]+)*?{DOT}[a-z]{{2,}}\b)")
-HIDDEN_DOT = re.compile(r"(?i)(?<=[a-z0-9])(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?| dot )(?=[a-z0-9])")
+AT = r"\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?"
+SPELLED_DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?| dot )"
+DOT = rf"(?:{SPELLED_DOT}|\.)"
+# The bare word "at" stands before many a name in prose, so it counts only if a dot after it is disguised, too.
+HIDDEN_EMAIL = re.compile(
+    rf"(?i)(?<=[a-z0-9_%+-])(?:{AT}|\s?@\s?| at (?=[a-z0-9-]+(?:\.[a-z0-9-]+)*{SPELLED_DOT}[a-z0-9]))"
+    rf"(?=[a-z0-9-]+(?:{DOT}[a-z0-9-]+)*?{DOT}[a-z]{{2,}}\b)"
+)
+HIDDEN_DOT = re.compile(rf"(?i)(?<=[a-z0-9]){SPELLED_DOT}(?=[a-z0-9])")
 BRACKETED = re.compile(r"[\[({<]\s?(?:at|@|dot|\.)\s?[\])}>]")
 
 
