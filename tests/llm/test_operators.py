@@ -120,7 +120,7 @@ def test_each_disguise_alone_in_a_text(left, right):
 
 
 def test_the_word_at_in_prose_is_no_disguise():
-    for text in ("Visit us at example.com today.", "We arrived at noon.Then it rained.", "Look at the dot on the map."):
+    for text in ("Visit us at example.com today.", "We arrived at noon.Then it rained.", "He looked at www.example.com."):
         assert personal_data.personal_spans(text) == []
 
 
