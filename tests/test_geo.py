@@ -13,26 +13,35 @@ from helpers import offset, vincenty_m
 
 
 def test_distance_matches_geodesic(spark):
+    """Within 1 mm of an iterated solution from 1 m to 19,000 km, across the switch between the two formulas."""
     rnd = random.Random(7)
     rows = []
-    for _ in range(400):
-        lat, lon = rnd.uniform(-75, 75), rnd.uniform(-180, 180)
-        d = rnd.choice([rnd.uniform(0, 15), rnd.uniform(15, 900), rnd.uniform(900, 5e6)])
+    for _ in range(1500):
+        lat, lon = rnd.uniform(-89, 89), rnd.uniform(-180, 180)
+        d = 10 ** rnd.uniform(0, 5)
         az = rnd.uniform(0, 2 * math.pi)
         lat2, lon2 = offset(lat, lon, d * math.cos(az), d * math.sin(az))
-        rows.append((lat, lon, max(-80.0, min(80.0, lat2)), ((lon2 + 180) % 360) - 180))
-    # Odd rows: the antimeridian, coincident points, a missing coordinate.
-    rows += [(38.0, 179.99995, 38.0, -179.99995), (10.0, 20.0, 10.0, 20.0), (10.0, None, 10.0, 20.0)]
+        rows.append((lat, lon, max(-90.0, min(90.0, lat2)), ((lon2 + 180) % 360) - 180))
+        rows.append((lat, lon, rnd.uniform(-90, 90), rnd.uniform(-180, 180)))
+    # Odd rows: the antimeridian, coincident points, the equator, a meridian, the poles, a missing coordinate.
+    rows += [(38.0, 179.99995, 38.0, -179.99995), (38.0, 179.0, 38.0, -179.0), (10.0, 20.0, 10.0, 20.0), (0.0, 5.0, 0.0, 95.0)]
+    rows += [(-40.0, 7.0, 45.0, 7.0), (90.0, 0.0, 0.0, 33.0), (10.0, None, 10.0, 20.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    compared = 0
     for r in df.select("*", distance_m("a", "b", "c", "d").alias("m")).collect():
         if r.b is None:
             assert r.m is None
             continue
-        want = vincenty_m(r.a, r.b, r.c, r.d)
-        if want < 1000:
-            assert abs(r.m - want) < 2e-5
-        else:
-            assert abs(r.m - want) / want < 2e-5
+        if _sphere_degrees(r.a, r.b, r.c, r.d) > 171:
+            continue
+        compared += 1
+        assert abs(r.m - vincenty_m(r.a, r.b, r.c, r.d)) < 1e-3, r
+    assert compared > 2900
+
+
+def _sphere_degrees(a, b, c, d):
+    a, b, c, d = map(math.radians, (a, b, c, d))
+    return math.degrees(math.acos(max(-1.0, min(1.0, math.sin(a) * math.sin(c) + math.cos(a) * math.cos(c) * math.cos(b - d)))))
 
 
 def test_mercator_formula(spark):

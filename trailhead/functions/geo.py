@@ -55,8 +55,10 @@ def is_finite(v) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
 
-# Below this length the chord formula is used; it is within a micrometre of the geodesic there.
-SHORT_LINE_M = 1000.0
+# Up to this length an arc over the chord is within 0.1 mm of the geodesic and costs a few operations.
+SHORT_LINE_M = 20_000.0
+# Each step of the longitude on the auxiliary sphere gains a factor of about 300.
+LONGITUDE_STEPS = 8
 # Mean Earth radius (metres), used only in the tiny chord-to-arc correction.
 MEAN_RADIUS_M = 6371008.8
 
@@ -76,8 +78,7 @@ def _chord_arc_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column:
     """Short-line ellipsoidal distance: the straight 3-D chord between the surface points, lengthened to an arc.
 
     Arguments in radians. A geodesic of length d exceeds its chord by about
-    d^3 / (24 R^2), a micrometre at 1 km, which the correction removes almost
-    entirely. Nothing depends on the latitude or on the longitude's wrap, so the
+    d^3 / (24 R^2), 8 mm at 20 km, of which the correction leaves about a hundredth. Nothing depends on the latitude or on the longitude's wrap, so the
     formula holds near the poles and across the antimeridian.
     """
     x1, y1, z1 = _ellipsoid_xyz(p1, l1)
@@ -101,38 +102,90 @@ def distance_m_xyz(a: tuple, b: tuple, lat1, lon1, lat2, lon2) -> Column:
     chord = F.sqrt(F.pow(_c(b[0]) - _c(a[0]), 2) + F.pow(_c(b[1]) - _c(a[1]), 2) + F.pow(_c(b[2]) - _c(a[2]), 2))
     short = chord * (F.lit(1.0) + F.pow(chord, 2) / F.lit(24.0 * MEAN_RADIUS_M**2))
     p1, l1, p2, l2 = (F.radians(_c(v)) for v in (lat1, lon1, lat2, lon2))
-    return F.when(short < F.lit(SHORT_LINE_M), short).otherwise(_andoyer_lambert_m(p1, l1, p2, l2))
-
-
-def _andoyer_lambert_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column:
-    """Ellipsoidal distance by the Andoyer-Lambert closed form (relative error about 1e-5)."""
-    f_ = (p1 + p2) / 2
-    g_ = (p1 - p2) / 2
-    l_ = (l1 - l2) / 2
-    sg2, cg2 = F.pow(F.sin(g_), 2), F.pow(F.cos(g_), 2)
-    sf2, cf2 = F.pow(F.sin(f_), 2), F.pow(F.cos(f_), 2)
-    sl2, cl2 = F.pow(F.sin(l_), 2), F.pow(F.cos(l_), 2)
-    s = sg2 * cl2 + cf2 * sl2
-    c = cg2 * cl2 + sf2 * sl2
-    omega = F.atan2(F.sqrt(s), F.sqrt(c))
-    r = F.try_divide(F.sqrt(s * c), omega)
-    d = F.lit(2.0 * EARTH_A) * omega
-    h1 = F.try_divide(F.lit(3.0) * r - F.lit(1.0), F.lit(2.0) * c)
-    h2 = F.try_divide(F.lit(3.0) * r + F.lit(1.0), F.lit(2.0) * s)
-    dist = d * (F.lit(1.0) + F.lit(EARTH_F) * h1 * sf2 * cg2 - F.lit(EARTH_F) * h2 * cf2 * sg2)
-    return F.when(s == 0, F.lit(0.0)).otherwise(dist)
+    return F.when(short < F.lit(SHORT_LINE_M), short).otherwise(_geodesic_m(p1, l1, p2, l2))
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sphere_arc(u: Column, lam: Column, use) -> Column:
+    """``use`` of the great-circle arc over longitude ``lam`` between the reduced latitudes in ``u``.
+
+    The arc has its length ``s``, ``sin_s`` and ``cos_s``, the azimuth at the equator as ``sin_a`` and
+    ``cos2_a`` (squared), and ``mid``, the cosine of twice the angle from the equator to its middle.
+    """
+
+    def sides(t: Column) -> Column:
+        across = u["c2"] * t["sin"]
+        along = u["c1"] * u["s2"] - u["s1"] * u["c2"] * t["cos"]
+        return F.struct(
+            F.sqrt(across * across + along * along).alias("sin_s"),
+            (u["s1"] * u["s2"] + u["c1"] * u["c2"] * t["cos"]).alias("cos_s"),
+            (u["c1"] * across).alias("turn"),
+        )
+
+    def azimuth(d: Column) -> Column:
+        sin_a = F.coalesce(F.try_divide(d["turn"], d["sin_s"]), F.lit(0.0))
+        return F.struct(d["sin_s"], d["cos_s"], F.atan2(d["sin_s"], d["cos_s"]).alias("s"), sin_a.alias("sin_a"))
+
+    def middle(d: Column) -> Column:
+        cos2_a = F.lit(1.0) - d["sin_a"] * d["sin_a"]
+        # On the equator itself the middle has no angle, and its terms vanish.
+        mid = F.when(cos2_a > 1e-14, d["cos_s"] - F.lit(2.0) * u["s1"] * u["s2"] / cos2_a).otherwise(0.0)
+        return F.struct(d["sin_s"], d["cos_s"], d["s"], d["sin_a"], cos2_a.alias("cos2_a"), mid.alias("mid"))
+
+    trig = F.struct(F.sin(lam).alias("sin"), F.cos(lam).alias("cos"))
+    return _let(trig, lambda t: _let(sides(t), lambda d: _let(azimuth(d), lambda e: _let(middle(e), use))))
+
+
+def _geodesic_m(p1: Column, l1: Column, p2: Column, l2: Column) -> Column:
+    """Geodesic length by Vincenty's series on the auxiliary sphere (radians in)."""
+    f, b = EARTH_F, EARTH_A * (1 - EARTH_F)
+    reduced = lambda p: F.atan(F.lit(1 - f) * F.tan(p))
+    turn = F.abs(l2 - l1)
+    ends = F.struct(reduced(p1).alias("u1"), reduced(p2).alias("u2"), F.least(turn, F.lit(2 * math.pi) - turn).alias("turn"))
+    trig = lambda e: F.struct(
+        F.sin(e["u1"]).alias("s1"), F.cos(e["u1"]).alias("c1"), F.sin(e["u2"]).alias("s2"), F.cos(e["u2"]).alias("c2"), e["turn"]
+    )
+
+    def longitude(u: Column, arc: Column) -> Column:
+        c = F.lit(f / 16) * arc["cos2_a"] * (F.lit(4 + 4 * f) - F.lit(3 * f) * arc["cos2_a"])
+        series = lambda c: arc["s"] + c * arc["sin_s"] * (arc["mid"] + c * arc["cos_s"] * (2 * arc["mid"] * arc["mid"] - 1))
+        return u["turn"] + _let(c, lambda c: (F.lit(1.0) - c) * F.lit(f) * arc["sin_a"] * series(c))
+
+    def length(arc: Column) -> Column:
+        # Helmert's expansion parameter k1 gives both coefficients of the series.
+        root = F.sqrt(F.lit(1.0) + arc["cos2_a"] * F.lit((EARTH_A**2 - b**2) / b**2))
+
+        def series(k: Column) -> Column:
+            scale = (F.lit(1.0) + k * k / 4) / (F.lit(1.0) - k)
+            coef = k * (F.lit(1.0) - F.lit(0.375) * k * k)
+            m, sin_s = arc["mid"], arc["sin_s"]
+            third = coef / 6 * m * (4 * sin_s * sin_s - 3) * (4 * m * m - 3)
+            return F.lit(b) * scale * (arc["s"] - coef * sin_s * (m + coef / 4 * (arc["cos_s"] * (2 * m * m - 1) - third)))
+
+        return _let(_let(root, lambda r: (r - 1) / (r + 1)), series)
+
+    def solve(u: Column) -> Column:
+        step = lambda lam, _: _sphere_arc(u, lam, lambda arc: longitude(u, arc))
+        lam = F.aggregate(F.array(*[F.lit(i) for i in range(LONGITUDE_STEPS)]), u["turn"], step)
+        return _let(lam, lambda lam: _sphere_arc(u, lam, length))
+
+    return _let(ends, lambda e: _let(trig(e), solve))
 
 
 def distance_m(lat1, lon1, lat2, lon2) -> Column:
     """Surface distance on the WGS84 ellipsoid in metres; null if any coordinate is null.
 
-    Lines under ``SHORT_LINE_M`` (GPS steps, waypoint neighbours) use the 3-D chord
-    lengthened to an arc, within a micrometre of the geodesic; longer lines use
-    Andoyer-Lambert, within about 1e-5 of their length.
+    Within 1 mm of the geodesic at any length up to 19,000 km. Lines under ``SHORT_LINE_M`` (GPS steps,
+    waypoint neighbours) use the 3-D chord lengthened to an arc, longer ones a series on the auxiliary
+    sphere, which does not settle where the two points lie almost opposite each other on the globe.
     """
     p1, l1, p2, l2 = (F.radians(_c(v)) for v in (lat1, lon1, lat2, lon2))
     short = _chord_arc_m(p1, l1, p2, l2)
-    return F.when(short < F.lit(SHORT_LINE_M), short).otherwise(_andoyer_lambert_m(p1, l1, p2, l2))
+    return F.when(short < F.lit(SHORT_LINE_M), short).otherwise(_geodesic_m(p1, l1, p2, l2))
 
 
 def ecef_unit_cube(lat, lon, side_m: float) -> tuple[Column, Column, Column]:
