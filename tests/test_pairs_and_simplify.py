@@ -126,3 +126,23 @@ def test_simplify_matches_brute_force_and_laws(spark):
     looser = simplify_tracks(df, 0.01).groupBy("file").count().collect()
     for r in looser:
         assert r["count"] <= len(kept[r.file])
+
+
+def test_simplify_is_the_same_in_chunks(spark):
+    """Cutting a file into parts changes nothing, also where smooth curves give cuts that don't hold."""
+    rnd = random.Random(11)
+    tracks = {}
+    for f, (wobble, bend) in enumerate([(6.0, 0.0), (1.0, 0.0), (2.5, 0.3), (0.0, 0.02), (3.0, 0.1), (0.2, 0.0)]):
+        lat, lon, course, pts = 39.0, 22.0 + f * 0.1, 0.0, []
+        for _ in range(150):
+            course += rnd.uniform(0, 2) * bend
+            north, east = 8 * math.cos(course) + rnd.uniform(-1, 1) * wobble, 8 * math.sin(course) + rnd.uniform(-1, 1) * wobble
+            lat, lon = offset(lat, lon, north, east)
+            pts.append((lat, lon))
+        tracks[f"/t/{f}.gpx"] = pts
+    rows = [(f, s, *p, None) for f, pts in tracks.items() for s, p in enumerate(pts)]
+    df = spark.createDataFrame(rows + rows[:40], "file string, seq bigint, lat double, lon double, time timestamp")
+    got = simplify_tracks(df, 0.002, chunk=12).collect()
+    assert len(got) == len({(r.file, r.seq) for r in got})
+    for f, pts in tracks.items():
+        assert sorted(r.seq for r in got if r.file == f) == _brute_simplify(pts, 0.002), f

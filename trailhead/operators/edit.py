@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhead.functions.geo import distance_m, is_finite
@@ -15,6 +15,7 @@ from trailhead.functions.timefn import epoch_hour, floor_time, is_timed, seconds
 from trailhead.operators.ordered import global_rank, seq_bucket, time_order_bucket, with_known, with_position
 from trailhead.operators.points import unique_points
 from trailhead.operators.steps import with_document_steps
+from trailhead.session import save
 
 WATCH_FOLDER = "/Running/Polar/"
 
@@ -148,17 +149,21 @@ def _cross_track_km(v: list, a: int, p: int, b: int) -> float:
     return abs(math.asin(min(1.0, max(-1.0, (nx * px + ny * py + nz * pz) / norm)))) * SPHERE_KM
 
 
-def simplify_polyline(lat: np.ndarray, lon: np.ndarray, error_km: float) -> np.ndarray:
-    """Keep-mask of greedy cross-track removal: drop the closest inner point while within tolerance.
+def simplify_polyline(lat: np.ndarray, lon: np.ndarray, error_km: float) -> tuple[np.ndarray, list, list]:
+    """Greedy cross-track removal: a keep-mask, then the points that were next to the first and to the last one.
 
     The point with the smallest distance to the great circle through its current
     neighbours goes first (lower index on a tie); endpoints always stay. A heap with
     lazy invalidation holds the current distances, so each removal costs two updates.
+
+    A neighbour is ``(distance, removed, index)``: the largest ``(distance, removed)`` up to the removal that
+    brought it there. By these, the removals of two lines with a common end fall in the order of the whole line.
     """
     n = len(lat)
     keep = np.ones(n, dtype=bool)
+    after, before = [(-1.0, -1, min(1, n - 1))], [(-1.0, -1, max(n - 2, 0))]
     if n <= 2:
-        return keep
+        return keep, after, before
     arr = _unit_vectors(lat, lon)
     v = [tuple(r) for r in arr.tolist()]
     prev = list(range(-1, n - 1))
@@ -167,6 +172,7 @@ def simplify_polyline(lat: np.ndarray, lon: np.ndarray, error_km: float) -> np.n
     alive = [True] * n
     heap = [(d, i + 1, 0) for i, d in enumerate(_cross_track_all(arr).tolist())]
     heapq.heapify(heap)
+    level = (-1.0, -1)
     while heap:
         d, i, ver = heapq.heappop(heap)
         if not alive[i] or ver != version[i]:
@@ -174,32 +180,108 @@ def simplify_polyline(lat: np.ndarray, lon: np.ndarray, error_km: float) -> np.n
         if d > error_km:
             break
         alive[i] = False
+        level = max(level, (d, i))
         a, b = prev[i], nxt[i]
         nxt[a], prev[b] = b, a
+        if a == 0:
+            after.append((*level, b))
+        if b == n - 1:
+            before.append((*level, a))
         for j in (a, b):
             if 0 < j < n - 1 and alive[j]:
                 version[j] += 1
                 heapq.heappush(heap, (_cross_track_km(v, prev[j], j, nxt[j]), j, version[j]))
     keep[:] = alive
-    return keep
+    return keep, after, before
 
 
-def simplify_tracks(points: DataFrame, error_km: float = 0.002) -> DataFrame:
-    """Simplify every file's polyline (seq order, located points) by greedy cross-track removal.
+def _may_go(lat: float, lon: float, before: np.ndarray, after: np.ndarray, error_km: float) -> bool:
+    """Whether a cut point ever comes within the tolerance while the lines on both sides are simplified."""
+    steps = [(*r[:2], 0, *r[2:]) for r in before.reshape(-1, 4)] + [(*r[:2], 1, *r[2:]) for r in after.reshape(-1, 4)]
+    steps.sort(key=lambda r: r[:3])
+    ends = [steps[0][3:], steps[1][3:]]
+    for _, _, side, *place in steps[1:]:
+        ends[side] = place
+        (la, lo), (lb, lp) = ends
+        v = [tuple(r) for r in _unit_vectors(np.array([la, lat, lb]), np.array([lo, lon, lp])).tolist()]
+        if _cross_track_km(v, 0, 1, 2) <= error_km:
+            return True
+    return False
 
-    Runs per file with ``applyInPandas``: the removal order is global within a
-    polyline, so one file's points are simplified in one task.
-    """
-    p = unique_points(points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())).select(
-        "file", "seq", "lat", "lon", "time"
-    )
 
-    def per_file(pdf: pd.DataFrame) -> pd.DataFrame:
+# Positions of a file between two cuts: a chunk's points fit a task many times over.
+SIMPLIFY_CHUNK = 20_000
+
+
+def _corners(points: DataFrame, error_km: float, chunk: int) -> DataFrame:
+    """``file, chunk, cut``: in each run of positions of a long file the point furthest off its neighbours' line."""
+    spans = points.groupBy("file").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    long = spans.filter(F.floor(F.col("lo") / chunk) != F.floor(F.col("hi") / chunk)).select("file")
+    p = points.join(long, "file", "left_semi").select("file", seq_bucket("seq", chunk).alias("chunk"), "seq", "lat", "lon")
+
+    def corner(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.drop_duplicates("seq").sort_values("seq")
+        off = np.nan_to_num(_cross_track_all(_unit_vectors(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float))))
+        cut = int(pdf["seq"].iloc[int(off.argmax()) + 1]) if len(off) and off.max() > error_km else None
+        return pd.DataFrame({"file": [key[0]], "chunk": [key[1]], "cut": pd.Series([cut], dtype="Int64")})
+
+    return p.groupBy("file", "chunk").applyInPandas(corner, "file string, chunk bigint, cut bigint")
+
+
+def _simplify_parts(points: DataFrame, cuts: DataFrame, error_km: float, chunk: int) -> DataFrame:
+    """Kept points of each part between cuts; a cut point belongs to both parts, and ``part`` is the cut it starts at.
+
+    ``before`` and ``after`` hold, for a part's last and first point, the neighbours it had inside the part.
+    """
+    earlier = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = cuts.withColumn("last_cut", F.last("cut", ignorenulls=True).over(earlier))
+    p = points.withColumn("chunk", seq_bucket("seq", chunk)).join(cuts, ["file", "chunk"], "left")
+    own, last = F.col("cut"), F.coalesce("last_cut", F.lit(-1))
+    parts = F.when(F.col("seq") == own, F.array(last, own)).when(F.col("seq") > own, F.array(own)).otherwise(F.array(last))
+    p = p.select("file", F.explode(parts).alias("part"), "seq", "lat", "lon", "time")
+
+    def simplify(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq", kind="stable")
-        keep = simplify_polyline(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float), error_km)
-        return pdf[keep]
+        seq, lat, lon = pdf["seq"].to_numpy(), pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float)
+        keep, after, before = simplify_polyline(lat, lon, error_km)
+        flat = lambda rows: [float(x) for d, i, j in rows for x in (d, seq[i] if i >= 0 else -1, lat[j], lon[j])]
+        none = [None] * (len(pdf) - 1)
+        return pdf.assign(before=[*none, flat(before)], after=[flat(after), *none])[keep]
+
+    schema = "file string, part bigint, seq bigint, lat double, lon double, time timestamp, before array<double>, after array<double>"
+    return p.groupBy("file", "part").applyInPandas(simplify, schema)
 
-    return p.groupBy("file").applyInPandas(per_file, schema="file string, seq bigint, lat double, lon double, time timestamp")
+
+def simplify_tracks(points: DataFrame, error_km: float = 0.002, chunk: int = SIMPLIFY_CHUNK) -> DataFrame:
+    """Simplify every file's polyline (seq order, located points) by greedy cross-track removal.
+
+    The order of removal is global within a polyline, yet a long file is spread over many tasks: it is cut at
+    sharp corners, and the parts between are simplified on their own. While the cut points stay, no part
+    affects another. So a cut is right if its point stays out of the tolerance beside all neighbours it has on the way.
+    Files with a cut that doesn't hold are done again without it.
+    """
+    columns = ["file", "seq", "lat", "lon", "time"]
+    located = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*columns)
+    cuts = save(_corners(located, error_km, chunk), "track_cuts")
+    rest, done = unique_points(located), None
+
+    @F.pandas_udf("boolean")
+    def may_go(lat: pd.Series, lon: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+        return pd.Series([_may_go(*x, error_km) for x in zip(lat, lon, before, after)], dtype=bool)
+
+    while True:
+        kept = save(_simplify_parts(rest, cuts, error_km, chunk), "simplified_parts")
+        starts = kept.filter("seq = part").select("file", "seq", "lat", "lon", "after")
+        both = starts.join(kept.filter("seq != part AND before IS NOT NULL").select("file", "seq", "before"), ["file", "seq"])
+        weak = save(both.filter(may_go("lat", "lon", "before", "after")).select("file", F.col("seq").alias("cut")), "weak_cuts")
+        again = weak.select("file").distinct()
+        # A cut point is in two parts; the row of the part before it counts.
+        sure = kept.filter("seq != part").join(again, "file", "left_anti").select(*columns)
+        done = sure if done is None else done.unionByName(sure)
+        if weak.isEmpty():
+            return done
+        rest = unique_points(located.join(again, "file", "left_semi"))
+        cuts = save(cuts.join(again, "file", "left_semi").join(weak, ["file", "cut"], "left_anti").select("file", "chunk", "cut"), "track_cuts")
 
 
 FILL_SECONDS = 600

@@ -136,6 +136,25 @@ def with_position(
     return out.drop("_local", "_off", _BKT, *okeys)
 
 
+def with_running_totals(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], bucket: Column, totals: dict[str, Column]
+) -> DataFrame:
+    """Add running totals along ``order`` within a group, the row itself included.
+
+    ``order`` and ``bucket`` are as for ``with_previous``; ``totals`` maps new names to what is summed.
+    """
+    group, names = list(group), list(totals)
+    okeys = [f"_o{i}" for i in range(len(order))]
+    d = df.withColumn(_BKT, bucket).withColumns(dict(zip(okeys, order))).withColumns(totals)
+    sums = d.groupBy(*group, _BKT).agg(*[F.sum(c).alias(c) for c in names])
+    earlier = Window.partitionBy(*group).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*group, _BKT, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in names])
+    rows = Window.partitionBy(*group, _BKT).orderBy(*okeys).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumns({c: F.sum(c).over(rows) for c in names}).join(sums, [*group, _BKT])
+    d = d.withColumns({c: F.col(c) + F.col(f"_before_{c}") for c in names})
+    return d.drop(_BKT, *okeys, *[f"_before_{c}" for c in names])
+
+
 def global_rank(
     df: DataFrame,
     group: Sequence[str],

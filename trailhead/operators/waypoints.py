@@ -79,10 +79,10 @@ def prepare_waypoints(waypoints: DataFrame, regions: DataFrame) -> DataFrame:
     return assign_regions(w, regions, other=OTHER).drop("region_idx")
 
 
-_NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
+NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
 # The own cube and the 13 neighbours whose offset is lexicographically positive: every
 # pair of adjacent cubes is then met from exactly one side.
-_FORWARD = [o for o in _NEIGHBOURS if o >= (0, 0, 0)]
+_FORWARD = [o for o in NEIGHBOURS if o >= (0, 0, 0)]
 _PAIR_COLS = ["file", "seq", "name", "time", "ele", "lat", "lon"]
 
 
@@ -175,7 +175,7 @@ def waypoints_near_tracks(waypoints: DataFrame, points: DataFrame, radius_m: flo
     side = radius_m * 1.01
     w = with_coordinates(waypoints).dropDuplicates(["file", "seq"]).select("file", "seq", "name", "lat", "lon")
     kx, ky, kz = ecef_unit_cube(F.col("lat"), F.col("lon"), side)
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _NEIGHBOURS])
+    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in NEIGHBOURS])
     w = w.withColumn("_o", F.explode(offsets)).select(
         F.col("file").alias("w_file"),
         F.col("seq").alias("w_seq"),

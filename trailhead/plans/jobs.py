@@ -28,6 +28,7 @@ from trailhead.operators import (
     regions,
     timeline,
     totals,
+    training,
     waypoints,
 )
 from trailhead.operators.ordered import global_rank
@@ -185,6 +186,14 @@ def simplify_tracks(spark: SparkSession, root: str) -> DataFrame:
     return edit.simplify_tracks(_t(spark, root, "track_points"))
 
 
+def planned_routes_progress(spark: SparkSession, root: str) -> DataFrame:
+    return training.planned_routes_progress(_t(spark, root, "track_points"))
+
+
+def training_best_efforts(spark: SparkSession, root: str) -> DataFrame:
+    return training.training_best_efforts(_t(spark, root, "track_points"))
+
+
 # --- grids -----------------------------------------------------------------------------------
 
 
