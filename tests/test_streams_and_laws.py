@@ -33,6 +33,23 @@ def test_history_stream_resumes_after_restart(spark, data_dir, scratch):
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
 
 
+def test_counts_stand_after_a_crash_before_the_commit(spark, data_dir, scratch):
+    """A batch whose rows are written but not committed runs again and changes nothing; batches write only what changed."""
+    raw = spark.read.parquet(f"{_sf(data_dir)}/history_raw.parquet").dropDuplicates()
+    day = raw.orderBy("subject", "timestampMs")
+    day.coalesce(1).write.mode("append").parquet(f"{scratch}/arrivals")
+    out = f"{scratch}/out"
+    want = sorted(streams.history_daily_counts_stream(spark, f"{scratch}/arrivals", out).collect())
+    os.rename(f"{out}/checkpoint/commits/0", f"{scratch}/commit")
+    assert sorted(streams.history_daily_counts_stream(spark, f"{scratch}/arrivals", out).collect()) == want
+    valid = history.normalize_history(raw).limit(1).select((F.unix_millis("time") + 1).cast("string").alias("t"), "subject").first()
+    late = raw.filter((F.col("latitudeE7") != 0) & (F.col("longitudeE7") != 0) & (F.abs("latitudeE7") < 800_000_000)).limit(1)
+    late.withColumns({"timestampMs": F.lit(valid.t), "subject": F.lit(valid.subject)}).write.mode("append").parquet(f"{scratch}/arrivals")
+    got = streams.history_daily_counts_stream(spark, f"{scratch}/arrivals", out)
+    assert got.agg(F.sum("n_fixes")).first()[0] == sum(r.n_fixes for r in want) + 1
+    assert spark.read.parquet(f"{out}/counts").groupBy("batch").count().orderBy(F.desc("batch")).first()["count"] <= 1
+
+
 def test_grid_stream_counts_each_point_once(spark, data_dir, scratch):
     tp = spark.read.parquet(f"{_sf(data_dir)}/track_points.parquet")
     # The complete table arrives as four files, so the stream runs over several batches.

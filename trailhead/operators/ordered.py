@@ -95,9 +95,11 @@ def with_known(
     okeys = [f"_o{i}" for i in range(len(order))]
     d = df.withColumn(_BKT, bucket).withColumns(dict(zip(okeys, order)))
     d = d.withColumn("_known", F.when(known, F.struct(*carry)))
-    rows = Window.partitionBy(*group, _BKT).orderBy(*okeys)
-    back, ahead = rows.rowsBetween(Window.unboundedPreceding, 0), rows.rowsBetween(0, Window.unboundedFollowing)
-    d = d.withColumn("_b", F.last("_known", ignorenulls=True).over(back)).withColumn("_a", F.first("_known", ignorenulls=True).over(ahead))
+    rows = Window.partitionBy(*group, _BKT)
+    # Looking ahead is looking back in the opposite order; a frame up to the end would be read anew for each row.
+    back, ahead = (rows.orderBy(*o).rowsBetween(Window.unboundedPreceding, 0) for o in (okeys, [F.desc(k) for k in okeys]))
+    nearest = F.last("_known", ignorenulls=True)
+    d = d.withColumn("_b", nearest.over(back)).withColumn("_a", nearest.over(ahead))
     place = F.when(F.col("_known").isNotNull(), F.struct(*okeys))
     ends = d.groupBy(*group, _BKT).agg(F.min_by("_known", place).alias("_first"), F.max_by("_known", place).alias("_last"))
     buckets = Window.partitionBy(*group).orderBy(_BKT)

@@ -13,6 +13,7 @@ from trailhead.operators.ordered import time_order_bucket, time_order_keys, with
 from trailhead.operators.points import DEFAULT_COHORTS, GRID_EXCLUDE, filter_paths, unique_points
 from trailhead.operators.steps import with_steps
 from trailhead.operators.waypoints import NEIGHBOURS
+from trailhead.session import save
 
 PLANS = ("/Plans/",)
 EFFORT_METRES = (1000, 5000, 10_000)
@@ -66,7 +67,7 @@ def training_best_efforts(points: DataFrame, metres: Sequence[int] = EFFORT_METR
     p = with_steps(p, timed_only=True).select("file", "seq", "time", "dist_m")
     jump = F.col("dist_m") > JUMP_METRES
     sums = {"run": jump.cast("long"), "gone": F.when(jump, 0.0).otherwise(F.col("dist_m"))}
-    p = with_running_totals(p, ["file"], time_order_keys(), time_order_bucket("time"), sums)
+    p = with_running_totals(save(p, "training_steps"), ["file"], time_order_keys(), time_order_bucket("time"), sums)
 
     # At equal distance, arrivals are looked up before the points there and departures after them.
     arrival, point, departure = 0, 1, 2
@@ -75,6 +76,7 @@ def training_best_efforts(points: DataFrame, metres: Sequence[int] = EFFORT_METR
     asked = [ask(point, None, gone)] + [q for m in metres for q in (ask(arrival, m, gone + m), ask(departure, m, gone - m))]
     p = p.select("file", "run", "seq", F.unix_micros("time").alias("t"), F.explode(F.array(*asked)).alias("q"))
     p = p.select("file", "run", "seq", "t", "q.*").filter("at >= 0")
+    p = save(p, "training_distances")
     order = [F.col(c) for c in ("at", "kind", "t", "seq")]
     stretch = F.floor(F.col("at") / STRETCH_METRES)
     p = with_known(p, ["file", "run"], order, stretch, F.col("kind") == point, ["at", "t"])

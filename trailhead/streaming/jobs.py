@@ -47,8 +47,8 @@ def grid_hour_counts_stream(
     """Points per cell and epoch hour, kept up to date as track points arrive.
 
     Repeated ``(file, seq)`` rows are dropped by streaming deduplication (its state
-    holds the keys seen); the counts live in streaming aggregation state and the
-    full table is rewritten per batch under ``out/counts/batch=<id>``.
+    holds the keys seen); the counts live in streaming aggregation state, and each batch
+    writes those it changed under ``out/counts/batch=<id>``.
     """
     configure(spark)
     s = _stream_table(spark, source, files_per_batch)
@@ -60,12 +60,7 @@ def grid_hour_counts_stream(
         snap_index(mercator_y("lat"), res).alias("iy"),
         F.timestamp_seconds(F.floor(F.unix_seconds("time") / 3600) * 3600).alias("hour"),
     ).agg(F.count(F.lit(1)).alias("n_points"))
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
-
-    _run(counts.writeStream.outputMode("complete").option("checkpointLocation", f"{out}/checkpoint").foreachBatch(save))
-    return _latest_batch(spark, f"{out}/counts")
+    return _kept_counts(counts, out, ["ix", "iy", "hour"])
 
 
 def history_daily_counts_stream(
@@ -84,19 +79,22 @@ def history_daily_counts_stream(
     counts = s.groupBy("subject", F.to_date("time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_fixes"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
+    return _kept_counts(counts, out, ["subject", "day"])
 
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
 
-    _run(counts.writeStream.outputMode("complete").option("checkpointLocation", f"{out}/checkpoint").foreachBatch(save))
-    return _latest_batch(spark, f"{out}/counts")
+def _kept_counts(counts: DataFrame, out: str, keys: list[str]) -> DataFrame:
+    """Run a stream of counts, each batch writing only the rows it changed; returns every key's latest row.
+
+    A batch that is replayed after a crash writes its own folder again, so nothing is counted twice.
+    """
 
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
 
-def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The table written by the last completed batch of a complete-mode stream."""
-    t = spark.read.parquet(path)
-    last = t.agg(F.max("batch")).first()[0]
-    return t.filter(F.col("batch") == F.lit(last)).drop("batch")
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint").foreachBatch(save))
+    t = counts.sparkSession.read.parquet(f"{out}/counts")
+    latest = F.max_by(F.struct(*[c for c in counts.columns if c not in keys]), "batch").alias("latest")
+    return t.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
 def ingest_new_files_stream(
@@ -108,7 +106,7 @@ def ingest_new_files_stream(
     ``out/store/batch=<id>`` (overwritten if the batch is replayed, so a replay
     never doubles rows). Last, the batch logs every version it read under
     ``out/versions``, those without points included: a document whose path comes again
-    with a later mtime replaces all rows of the earlier one when the store is read
+    later replaces all rows of the earlier one when the store is read
     (:func:`read_ingested_store`).
     """
     configure(spark)
@@ -129,8 +127,8 @@ def ingest_new_files_stream(
 
 
 def read_ingested_store(spark: SparkSession, out: str) -> DataFrame:
-    """The ingested store with, per path, only the rows of its latest version (mtime, then batch)."""
+    """The ingested store with, per path, only the rows of the version that arrived last."""
     versions = spark.read.parquet(f"{out}/versions")
-    latest = versions.groupBy("file").agg(F.max(F.struct("mtime", "batch")).alias("_v")).select("file", "_v.batch")
+    latest = versions.groupBy("file").agg(F.max("batch").alias("batch"))
     return spark.read.parquet(f"{out}/store").join(latest, ["file", "batch"], "left_semi").drop("batch")
 
