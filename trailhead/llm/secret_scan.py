@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,49 +27,78 @@ ALLOWED = [
 ]
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+# Matches whose positions are added up together: an array grows by copying, so it must stay short.
+MATCHES_AT_ONCE = 128
+
+
 def spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
     """Array of ``start, kind, end, hit`` of the pattern's non-overlapping matches, in code points.
 
     The parts between matches and the matches together make up the text, so their running
-    lengths are the positions. ``keep`` judges a match's text.
+    lengths are the positions: first within blocks of matches, then over the blocks. ``keep`` judges a match's text.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     pairs = F.zip_with(hits, F.slice(gaps, 1, F.size(hits)), lambda h, g: F.struct(h.alias("h"), g.alias("g")))
-    k = F.lit(KINDS.index(kind))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,hit:string>>").alias("s"))
+    span = "struct<start:int,kind:int,end:int,hit:string>"
+    place = lambda begin, end, hit: F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), hit.alias("hit"))
+    state = lambda of: F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{of}>").alias("s"))
 
     def step(s: Column, p: Column) -> Column:
         begin = s["at"] + F.char_length(p["g"])
         end = begin + F.char_length(p["h"])
-        one = F.struct(begin.alias("start"), k.alias("kind"), end.alias("end"), p["h"].alias("hit"))
-        return F.struct(end.alias("at"), F.array_append(s["s"], one).alias("s"))
+        return F.struct(end.alias("at"), F.array_append(s["s"], place(begin, end, p["h"])).alias("s"))
 
-    found = F.aggregate(pairs, start, step)["s"]
+    def join(s: Column, block: Column) -> Column:
+        moved = F.transform(block["s"], lambda x: place(x["start"] + s["at"], x["end"] + s["at"], x["hit"]))
+        return F.struct((s["at"] + block["at"]).alias("at"), F.array_append(s["s"], moved).alias("s"))
+
+    def blocks(pairs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(MATCHES_AT_ONCE))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(pairs, i, F.lit(MATCHES_AT_ONCE)), state(span), step))
+
+    found = F.flatten(F.aggregate(_let(pairs, blocks), state(f"array<{span}>"), join)["s"])
     return F.filter(found, lambda s: keep(s["hit"])) if keep else found
 
 
+# Character counts of a window lie in whole numbers of eight bytes, one byte a character from "+" to "z".
+FIRST_CHARACTER, COUNT_SLOTS = ord("+"), 10
+
+
 def peak_entropy(word: Column, window: int = 20) -> Column:
-    """Largest Shannon entropy in bits of any ``window`` characters in a row.
+    """Largest Shannon entropy in bits of any ``window`` (up to 127) characters in a row of a candidate.
 
-    H = log2(w) - S / w with S the sum of c log2 c over the window's character counts. A step
-    changes two counts by one, so S moves by two differences, each from the count of one character.
+    H = log2(w) - S / w with S the sum of c log2 c over the window's character counts. The counts are carried
+    along: each step takes one character out and one in, which moves S by two differences.
     """
-    f = lambda c: F.when(c > 0, c * F.log2(c.cast("double"))).otherwise(0.0)
-    count = lambda s, ch: F.char_length(s) - F.char_length(F.replace(s, ch, F.lit("")))
-
-    def step(s: Column, i: Column) -> Column:
-        # Character i enters (positions from 1); from then on character i - window leaves.
-        new = F.substring(word, i, F.lit(1))
-        kept = F.substring(word, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        old = F.when(i > window, F.substring(word, i - window, F.lit(1)))
-        out = F.coalesce(f(count(kept, old) + 1) - f(count(kept, old)), F.lit(0.0))
-        total = s["sum"] - out + f(count(kept, new) + 1) - f(count(kept, new))
-        full = F.when(i >= window, F.least(s["least"], total)).otherwise(s["least"])
-        return F.struct(total.alias("sum"), full.alias("least"))
-
-    begin = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.char_length(word)), begin, step)["least"]
+    weight = lambda c: c * math.log2(c) if c else 0.0
+    gain = F.array(*[F.lit(weight(c + 1) - weight(c)) for c in range(window)])
+    codes = F.transform(F.split(word, ""), lambda c: F.ascii(c) - FIRST_CHARACTER)
+    # Each character with the one that leaves the window as it enters.
+    moves = _let(codes, lambda c: F.zip_with(
+        c, F.slice(F.concat(F.array_repeat(F.lit(None).cast("int"), window), c), F.lit(1), F.size(c)),
+        lambda new, old: F.struct(new.alias("new"), old.alias("old")),
+    ))
+    slot, shift = lambda code: F.shiftright(code, 3), lambda code: code.bitwiseAND(7) * 8
+    one = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), shift(code))
+    held = lambda counts, code: F.call_function("shiftrightunsigned", F.get(counts, slot(code)), shift(code)).bitwiseAND(127).cast("int")
+
+    def step(s: Column, m: Column) -> Column:
+        new, old = m["new"], m["old"]
+        out = F.coalesce(F.get(gain, held(s["counts"], old) - 1), F.lit(0.0))
+        total = s["sum"] - out + F.get(gain, held(s["counts"], new) - F.coalesce(new == old, F.lit(False)).cast("int"))
+        moved = lambda x, k: x + F.when(k == slot(new), one(new)).otherwise(0) - F.when(k == slot(old), one(old)).otherwise(0)
+        full = F.when(s["n"] >= window - 1, F.least(s["least"], total)).otherwise(s["least"])
+        return F.struct((s["n"] + 1).alias("n"), F.transform(s["counts"], moved).alias("counts"), total.alias("sum"), full.alias("least"))
+
+    none = F.array_repeat(F.lit(0).cast("long"), COUNT_SLOTS)
+    begin = F.struct(F.lit(0).alias("n"), none.alias("counts"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
+    least = F.aggregate(moves, begin, step)["least"]
     return F.log2(F.lit(float(window))) - least / window
 
 
