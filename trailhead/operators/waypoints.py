@@ -95,7 +95,9 @@ def close_pairs(waypoints: DataFrame, radius_m: float = 10.0, round_to: int | No
     the copies of a full 27-cube neighbourhood). A match inside one cube keeps the
     ordered half; a match across cubes is oriented so ``a`` is the smaller point.
     Both join sides are keyed on the cube, so a crowded cube is a skewed partition
-    that adaptive execution splits on either side.
+    that adaptive execution splits on either side. The copies are always shuffled: sizes
+    are estimated from the files, so 14 copies of a large table would pass for a small
+    one and be broadcast through the driver.
     """
     side = radius_m * 1.01
     p = with_coordinates(waypoints).select(*_PAIR_COLS)
@@ -112,7 +114,7 @@ def close_pairs(waypoints: DataFrame, radius_m: float = 10.0, round_to: int | No
     )
     left = p.select(*[F.col(c).alias(f"{c}_l") for c in _PAIR_COLS], "kx", "ky", "kz")
     right = b.select(*[F.col(c).alias(f"{c}_r") for c in _PAIR_COLS], "kx", "ky", "kz", "_same")
-    j = left.join(right, ["kx", "ky", "kz"])
+    j = left.join(right.hint("merge"), ["kx", "ky", "kz"])
     l_first = (F.col("file_l") < F.col("file_r")) | ((F.col("file_l") == F.col("file_r")) & (F.col("seq_l") < F.col("seq_r")))
     r_first = (F.col("file_r") < F.col("file_l")) | ((F.col("file_r") == F.col("file_l")) & (F.col("seq_r") < F.col("seq_l")))
     j = j.filter(l_first | (~F.col("_same") & r_first))
@@ -169,8 +171,9 @@ def waypoints_near_tracks(waypoints: DataFrame, points: DataFrame, radius_m: flo
 
     Only the waypoint side is copied to its 27 neighbouring cubes; track points keep
     their own cube, so a cube holding a large share of all points is one skewed
-    join partition that adaptive execution splits. Candidate pairs are reduced by a
-    partial aggregation inside the join's tasks and are never shuffled.
+    join partition that adaptive execution splits. The copies are never broadcast, as
+    their number is not in the size estimated from the files. Candidate pairs are reduced
+    by a partial aggregation inside the join's tasks and are never shuffled.
     """
     side = radius_m * 1.01
     w = with_coordinates(waypoints).dropDuplicates(["file", "seq"]).select("file", "seq", "name", "lat", "lon")
@@ -189,7 +192,7 @@ def waypoints_near_tracks(waypoints: DataFrame, points: DataFrame, radius_m: flo
     p = points.filter(is_finite("lat") & is_finite("lon")).dropDuplicates(["file", "seq"])
     p = p.select("file", "seq", floor_time("time").alias("time"), "lat", "lon")
     p = p.withColumn("kx", kx).withColumn("ky", ky).withColumn("kz", kz)
-    j = w.join(p, ["kx", "ky", "kz"]).withColumn("_d", distance_m("w_lat", "w_lon", "lat", "lon"))
+    j = w.hint("merge").join(p, ["kx", "ky", "kz"]).withColumn("_d", distance_m("w_lat", "w_lon", "lat", "lon"))
     j = j.filter(F.col("_d") <= F.lit(float(radius_m)))
     nearest = F.min_by(F.struct("_d", "file", "seq", "time"), F.struct("_d", "file", "seq"))
     g = j.groupBy("w_file", "w_seq", "w_name", "w_lat", "w_lon").agg(
