@@ -26,3 +26,9 @@ def test_counts_of_close_pairs_broadcast_no_copies(spark):
     counts = waypoints.close_pair_file_counts(waypoints.close_pairs(_waypoints(spark), round_to=None))
     assert not _broadcast_cubes(counts)
     assert [tuple(r) for r in counts.collect()] == [("a.gpx", "a.gpx", 5, 10.0)]
+
+
+def test_close_pairs_broadcast_no_copies(spark):
+    pairs = waypoints.close_pairs(_waypoints(spark))
+    assert not _broadcast_cubes(pairs)
+    assert sorted((r.seq_a, r.seq_b, r.dist_m) for r in pairs.collect()) == [(i, i + 1, 5.55) for i in range(5)]
