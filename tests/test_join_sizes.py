@@ -32,3 +32,10 @@ def test_close_pairs_broadcast_no_copies(spark):
     pairs = waypoints.close_pairs(_waypoints(spark))
     assert not _broadcast_cubes(pairs)
     assert sorted((r.seq_a, r.seq_b, r.dist_m) for r in pairs.collect()) == [(i, i + 1, 5.55) for i in range(5)]
+
+
+def test_pairs_of_cleaned_waypoints_broadcast_no_copies(spark):
+    kept = waypoints.clean_waypoints(_waypoints(spark), waypoints.PROXIMITY_JUNK_NAMES, waypoints.PROXIMITY_JUNK_PATTERNS)
+    pairs = waypoints.close_pairs(kept, round_to=None)
+    assert not _broadcast_cubes(pairs)
+    assert pairs.count() == 5
