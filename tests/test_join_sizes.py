@@ -39,3 +39,10 @@ def test_pairs_of_cleaned_waypoints_broadcast_no_copies(spark):
     pairs = waypoints.close_pairs(kept, round_to=None)
     assert not _broadcast_cubes(pairs)
     assert pairs.count() == 5
+
+
+def test_waypoints_near_tracks_broadcast_no_copies(spark):
+    w = _waypoints(spark)
+    near = waypoints.waypoints_near_tracks(w, w.limit(1).select("file", "seq", "time", "lat", "lon"))
+    assert not _broadcast_cubes(near)
+    assert near.count() == 6
