@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailhead.functions.geo import is_finite, mercator_x, mercator_y
 from trailhead.functions.timefn import TIME_FLOOR, floor_time, is_timed
-from trailhead.operators.ordered import flag_repeats
+from trailhead.operators.ordered import flag_repeats, tasks_for
 
 TRACK_COLUMNS = ["file", "seq", "track_idx", "segment_idx", "time", "lat", "lon", "ele"]
 
@@ -25,8 +25,12 @@ DEFAULT_COHORTS = {
 
 
 def unique_points(points: DataFrame, keys: Sequence[str] = ("file", "seq")) -> DataFrame:
-    """One row per ``(file, seq)``: rows equal in those keys are whole copies."""
-    return points.dropDuplicates(list(keys))
+    """One row per ``(file, seq)``: rows equal in those keys are whole copies.
+
+    Rows are dealt to tasks first, as many as the table needs: looking for copies takes memory for every distinct
+    row, and the parts in which a table is read are few and large.
+    """
+    return points.repartition(tasks_for(points), *keys).dropDuplicates(list(keys))
 
 
 def contains_any(col: Column, parts: Sequence[str]) -> Column:
