@@ -7,6 +7,7 @@ import re
 import pytest
 
 from trailhead.operators import ordered
+from trailhead.operators.edit import track_cadence
 from trailhead.operators.points import unique_points
 
 
@@ -27,3 +28,9 @@ def test_copies_are_sought_in_tasks_of_bounded_size(track):
     p = unique_points(track)
     assert _dealt(p) == {50}
     assert p.count() == 5_000
+
+
+def test_cadence_orders_points_in_tasks_of_bounded_size(track):
+    found = track_cadence(track)
+    assert _dealt(found) == {50}
+    assert [tuple(r) for r in found.collect()] == [("a.gpx", 5_000, 5.0, 5.0)]

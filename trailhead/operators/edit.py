@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailhead.functions.geo import distance_m, is_finite
 from trailhead.functions.timefn import epoch_hour, floor_time, is_timed, seconds_between
-from trailhead.operators.ordered import global_rank, seq_bucket, time_order_bucket, with_known, with_position
+from trailhead.operators.ordered import global_rank, seq_bucket, tasks_for, time_order_bucket, with_known, with_position
 from trailhead.operators.points import unique_points
 from trailhead.operators.steps import with_document_steps
 from trailhead.session import save
@@ -41,8 +41,8 @@ def audit_time_order(points: DataFrame) -> DataFrame:
 
 def track_cadence(points: DataFrame) -> DataFrame:
     """Per file: point count, first time step and median time step between seq-consecutive timed pairs."""
-    p = unique_points(points).select("file", "seq", "time")
-    s = with_document_steps(p).withColumn("step", seconds_between("time", "prev_time"))
+    p = points.select("file", "seq", "time")
+    s = with_document_steps(p, tasks_for(p)).withColumn("step", seconds_between("time", "prev_time"))
     return s.groupBy("file").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.min_by("step", F.when(F.col("step").isNotNull(), F.col("seq"))).alias("first_step_s"),
