@@ -7,7 +7,7 @@ import re
 import pytest
 
 from trailhead.operators import ordered
-from trailhead.operators.edit import track_cadence
+from trailhead.operators.edit import audit_time_order, track_cadence
 from trailhead.operators.points import unique_points
 
 
@@ -34,3 +34,9 @@ def test_cadence_orders_points_in_tasks_of_bounded_size(track):
     found = track_cadence(track)
     assert _dealt(found) == {50}
     assert [tuple(r) for r in found.collect()] == [("a.gpx", 5_000, 5.0, 5.0)]
+
+
+def test_time_order_is_audited_in_tasks_of_bounded_size(track):
+    found = audit_time_order(track)
+    assert _dealt(found) == {50}
+    assert [tuple(r) for r in found.collect()] == [("a.gpx", 5_000, False, 0)]

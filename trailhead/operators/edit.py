@@ -22,16 +22,19 @@ WATCH_FOLDER = "/Running/Polar/"
 
 def audit_time_order(points: DataFrame) -> DataFrame:
     """Per file with timed points: whether time ever decreases by seq, and positions off the sorted order."""
-    p = unique_points(points.filter(F.col("time").isNotNull())).select("file", "seq", "time")
-    dec = with_document_steps(p).groupBy("file").agg(
+    timed = points.filter(F.col("time").isNotNull()).select("file", "seq", "time")
+    n = tasks_for(timed)
+    p = timed.repartition(n, "file", "seq").dropDuplicates(["file", "seq"])
+    dec = with_document_steps(timed, n).groupBy("file").agg(
         F.count(F.lit(1)).alias("n_timed"),
         F.max(F.coalesce(F.col("time") < F.col("prev_time"), F.lit(False))).alias("decreasing"),
     )
-    by_seq = with_position(p, ["file"], [F.col("seq")], seq_bucket("seq"), name="pos").select("file", "pos", F.col("time").alias("t_seq"))
+    by_seq = with_position(p, ["file"], [F.col("seq")], seq_bucket("seq"), "pos", n).select("file", "pos", F.col("time").alias("t_seq"))
     by_time = with_position(
-        p, ["file"], [F.unix_micros("time"), F.col("seq")], time_order_bucket("time", "seq"), name="pos"
+        p, ["file"], [F.unix_micros("time"), F.col("seq")], time_order_bucket("time", "seq"), "pos", n
     ).select("file", "pos", F.col("time").alias("t_sorted"))
-    off = by_seq.join(by_time, ["file", "pos"]).groupBy("file").agg(
+    by_place = [df.repartition(n, "file", "pos") for df in (by_seq, by_time)]
+    off = by_place[0].join(by_place[1], ["file", "pos"]).groupBy("file").agg(
         F.count_if(F.col("t_seq") != F.col("t_sorted")).alias("n_out_of_place")
     )
     return dec.join(off, "file", "left").select(
