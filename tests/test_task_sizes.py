@@ -7,6 +7,7 @@ import re
 import pytest
 
 from trailhead.operators import ordered
+from trailhead.operators.duplicates import mark_duplicates
 from trailhead.operators.edit import audit_time_order, track_cadence
 from trailhead.operators.points import unique_points
 
@@ -40,3 +41,11 @@ def test_time_order_is_audited_in_tasks_of_bounded_size(track):
     found = audit_time_order(track)
     assert _dealt(found) == {50}
     assert [tuple(r) for r in found.collect()] == [("a.gpx", 5_000, False, 0)]
+
+
+def test_marks_of_duplicates_are_only_unfolded_per_row(track):
+    """A function per element keeps Spark from compiling the step that makes nearly all rows."""
+    rows = track.selectExpr("concat(seq % 2, '.gpx') AS file", "seq", "time", "38.0D AS lat", "23.5D AS lon")
+    marked = mark_duplicates(rows)
+    assert "lambda" not in marked._jdf.queryExecution().optimizedPlan().toString()
+    assert marked.filter("dup").count() == 0 and marked.count() == 5_000
