@@ -46,3 +46,9 @@ def test_waypoints_near_tracks_broadcast_no_copies(spark):
     near = waypoints.waypoints_near_tracks(w, w.limit(1).select("file", "seq", "time", "lat", "lon"))
     assert not _broadcast_cubes(near)
     assert near.count() == 6
+
+
+def test_surviving_waypoints_are_not_broadcast(spark):
+    kept = waypoints.keep_first_copies(_waypoints(spark))
+    assert kept.count() == 6
+    assert "BroadcastHashJoin" not in kept._jdf.queryExecution().executedPlan().toString()

@@ -59,9 +59,12 @@ def dedupe_waypoints(waypoints: DataFrame, attributes: Sequence[str] = WAYPOINT_
 
 
 def keep_first_copies(waypoints: DataFrame, attributes: Sequence[str] = WAYPOINT_ATTRIBUTES) -> DataFrame:
-    """The waypoint rows that survive deduplication, all columns kept."""
+    """The waypoint rows that survive deduplication, all columns kept.
+
+    Most rows survive, so their keys are never broadcast: packed they pass for few, but their paths are long.
+    """
     first = dedupe_waypoints(waypoints, attributes).select("file", "seq")
-    return waypoints.join(first, ["file", "seq"], "left_semi")
+    return waypoints.join(first.hint("merge"), ["file", "seq"], "left_semi")
 
 
 def drop_source_files(waypoints: DataFrame, fragment: str = "orig") -> DataFrame:
