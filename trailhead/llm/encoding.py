@@ -10,10 +10,13 @@ from itertools import chain, repeat
 
 import numpy as np
 
-# Between two non-blank characters a single space always starts a new word for both tokenizers used
-# here, so the parts on its two sides are encoded apart with the same ids as together.
+# Between two non-blank characters a single space or line break always starts a new word for both tokenizers
+# used here, so the parts on its two sides are encoded apart with the same ids as together.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 RUN = re.compile(r"\s\s")
+# So does any of these after a letter. An apostrophe may belong to the word, and ">" to a special token.
+MARKS = "!\"#$%&()*+,-./:;<=?@[\\]^`{|}~"
+WORDS_AT_ONCE = 100  # encoded as one text
 
 
 class WordEncoder:
@@ -26,6 +29,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
         self.max_words = max_words
+        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
+        # Words end in tokens of their own for one kind of tokenizer, and start with such for the other.
+        self.by_end = any(t.endswith("</w>") for t in vocab)
+        self.edge = np.zeros(self.largest + 1, bool)
+        self.edge[[k for t, k in vocab.items() if (t.endswith("</w>") if self.by_end else t.startswith("Ġ"))]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -33,16 +41,56 @@ class WordEncoder:
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        first, total = self.ends[-1], int(sizes.sum())
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        first, total = self.ends[-1], len(ids)
         while first + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[first : first + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
+        self.ids[first : first + total] = ids
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
         self.ends = np.concatenate([self.ends, first + np.cumsum(sizes)])
 
+    def _known(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words at these places in a row, and how many each has."""
+        starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
+        before = np.cumsum(sizes) - sizes
+        return self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))], sizes
+
+    def _learn(self, words: list[str]) -> None:
+        """Add words that are not in the table: those with marks at their end from the word and the marks."""
+        whole, ended, halves = [], [], []
+        for w in words:
+            stem = w.rstrip(MARKS)
+            if len(stem) < len(w) and stem[-1:].isalpha():
+                ended.append(w)
+                halves += (stem, w[len(stem) :])
+            else:
+                whole.append(w)
+        whole = [w for w in dict.fromkeys(whole + halves) if w not in self.places]
+        self._encode_words([w for w in whole if w[:1] == " " and w[1:].isalpha()])
+        self._encode_each([w for w in whole if w not in self.places])
+        if ended:
+            ids, sizes = self._known(np.fromiter(map(self.places.__getitem__, halves), np.int64, len(halves)))
+            self._add(ended, ids, sizes.reshape(-1, 2).sum(1))
+
+    def _encode_each(self, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self._add(words, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes)
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Add words of a space and letters, many to a text, where their edges show in the ids; others stay out."""
+        groups = [words[k : k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        added, ids, sizes = [], [], []
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
+            found = np.array(e.ids, np.uint32)
+            edges = np.flatnonzero(self.edge[found])
+            if len(edges) == len(group):
+                added += group
+                ids.append(found)
+                sizes.append(np.diff(edges, prepend=-1) if self.by_end else np.diff(edges, append=len(found)))
+        if added:
+            self._add(added, np.concatenate(ids), np.concatenate(sizes))
+
     def encode(self, texts: Sequence[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text's followed by ``end_id``, and the texts' lengths."""
         if len(self.places) > self.max_words:
@@ -54,8 +102,8 @@ class WordEncoder:
                 own = CUT.split(text)
                 own[1:] = [" " + w for w in own[1:]]
             else:
-                # The space stays with the word after it.
-                own = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+                # The space or line break stays with the word after it.
+                own = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if "\0" not in text else [text]
             parts += own
             counts[k] = len(own)
         at = np.fromiter(map(self.places.get, parts, repeat(-1)), np.int64, len(parts))
@@ -63,7 +111,7 @@ class WordEncoder:
             lost = [parts[k] for k in missing]
             self._learn(list(dict.fromkeys(lost)))
             at[missing] = np.fromiter(map(self.places.__getitem__, lost), np.int64, len(lost))
-        starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
+        ids, sizes = self._known(at)
         # Place of each word's ids in the result: one end id follows every text.
         text_of = np.repeat(np.arange(len(texts)), counts)
         lengths = np.bincount(text_of, sizes, len(texts)).astype(np.int64) + 1
@@ -71,8 +119,7 @@ class WordEncoder:
         ends = np.cumsum(lengths)
         keep = np.ones(len(out), bool)
         keep[ends - 1] = False
-        before = np.cumsum(sizes) - sizes
-        out[keep] = self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+        out[keep] = ids
         return out, lengths
 
 
