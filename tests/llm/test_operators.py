@@ -282,3 +282,20 @@ def test_perfect_hash():
     keys = np.random.default_rng(2).integers(-(2**62), 2**62, 5000)
     shift = id_shards.build_hash(keys)
     assert sorted(id_shards.slots_of(keys, shift)) == list(range(5000))
+
+
+def test_sets_meet_in_blocks_not_in_pairs(spark):
+    """One common signature and rarer ones: all that share one are in a block together, in far fewer rows than pairs."""
+    r, n = random.Random(5), 1500
+    held = {0: range(n), **{s: r.sample(range(n + 40), 3) for s in range(1, 60)}}
+    rows = [(s, len(nodes), x, 50, x, min(nodes)) for s, nodes in held.items() for x in nodes]
+    met = spark.createDataFrame(rows, "signature long, holders long, node long, n_shared long, c long, home long")
+    blocks = {}
+    for x in similar_sets.compared_blocks(met).collect():
+        blocks.setdefault(x.block, set()).add(x.node)
+    together = np.zeros((n + 40, n + 40), bool)
+    for nodes in map(sorted, blocks.values()):
+        together[np.ix_(nodes, nodes)] = True
+    assert all(together[np.ix_(list(nodes), list(nodes))].all() for nodes in held.values())
+    assert sum(map(len, blocks.values())) < 20 * n
+    assert max(map(len, blocks.values())) < 3 * similar_sets.BLOCK_SETS

@@ -5,7 +5,9 @@ sizes. Cut the domain into partitions: all but that many of a set's partitions h
 other set. So of any one more partitions, taken in an order that all sets share, one agrees, and
 what it holds is a signature that both sets have. The order goes from rare to common, so that a passage
 in very many documents brings none together. Sets meet by signature, are compared exactly and
-end up in groups; within a group that is already connected no further pair is formed.
+end up in groups. First each set is compared with one other. Those that still share a signature with
+another group are then compared in blocks, as products of matrices, so that thousands of edited copies of
+one text make no row for each pair.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ SHINGLE = 5
 MAX_WORDS = 200_000  # whose hashes a task remembers
 TEXT_AT_ONCE = 8_000_000  # characters whose shingles a task holds
 SIGNATURES_AT_ONCE = 500_000
-FIRST_SIGNATURES = 64  # that a set lists so that pairs need not meet in each signature they share
+BLOCK_SETS, BLOCK_SHINGLES = 500, 1_000_000  # of each of the two sides that a task compares at a time
+COLUMNS_AT_ONCE = 4096
 BUCKET_SHINGLES = 2_000_000  # that one task compares at a time
 WITNESS = 0
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -48,16 +51,18 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_set(text: str | None, words: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None) -> np.ndarray:
     """Sorted hashes of the distinct five-word shingles; a shorter text is one shingle."""
     # Of bytes, lower() and split() touch ASCII letters and blanks only.
     parts = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    w = np.fromiter(map(words.__getitem__, parts), np.uint64, len(parts))
+    # Hashing a word again takes less time than looking it up.
+    w = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(parts))
     if not len(w):
         return w
     size = min(len(w), SHINGLE)
     mixed = sum(w[k : len(w) - size + 1 + k] * ODD[k] for k in range(size))
-    return np.unique(scramble(mixed + np.uint64(size)))
+    s = np.sort(scramble(mixed + np.uint64(size)))
+    return s[np.r_[True, s[1:] != s[:-1]]]
 
 
 def set_name(s: np.ndarray) -> int | None:
@@ -73,9 +78,8 @@ def document_sets(docs: DataFrame) -> DataFrame:
     """``doc_id, node, n_shingles``: each document with the name and size of its set."""
 
     def name(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
         for t in tables:
-            sets = (shingle_set(x, words) for x in t.column("text").to_pylist())
+            sets = (shingle_set(x) for x in t.column("text").to_pylist())
             names, sizes = zip(*((set_name(s), len(s)) for s in sets)) if len(t) else ((), ())
             node, n = pa.array(names, pa.int64()), pa.array(sizes, pa.int64())
             yield pa.RecordBatch.from_arrays([t.column("doc_id"), node, n], names=["doc_id", "node", "n_shingles"])
@@ -119,14 +123,13 @@ def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
     low = np.uint64(2**40 - 1)
 
     def emit(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
         for t in tables:
             texts = t.column("text").to_pylist()
             for some in batches(texts, TEXT_AT_ONCE):
-                yield from pack(texts[some], words)
+                yield from pack(texts[some])
 
-    def pack(texts: list[str | None], words: WordHashes) -> Iterator[pa.RecordBatch]:
-        sets = {set_name(s): s for s in (shingle_set(x, words) for x in texts) if len(s)}
+    def pack(texts: list[str | None]) -> Iterator[pa.RecordBatch]:
+        sets = {set_name(s): s for s in (shingle_set(x) for x in texts) if len(s)}
         if sets:
             flat = np.concatenate(list(sets.values()))
             node = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()])
@@ -165,17 +168,17 @@ def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """``signature, node, n_shingles, n_shared, band, need, spare``: what each partition of each set holds.
+    """``signature, node, n_shingles, n_shared, band, spare``: what each partition of each set holds.
 
     Of a set's signatures at most a known number can differ from those of a similar set. So the rarest of
-    them, that many and ``need`` more, have ``need`` in common with it; the ``spare`` most common ones can go.
+    them, that many and one more, have one in common with it; the ``spare`` most common ones can go.
 
     ``sets`` has ``node, n_shingles, shingles`` (the shared ones; others differ from every set anyway).
     Size bands grow by a factor of four. In each band the domain has twice as many partitions as a
     set has shingles at most, in the smallest band one for each shingle. A set goes to its own
     band and to that of the largest set it can be similar to, so a similar pair meets in one.
     """
-    names = ["signature", "node", "n_shingles", "n_shared", "band", "need", "spare"]
+    names = ["signature", "node", "n_shingles", "n_shared", "band", "spare"]
 
     def packed(out: list[np.ndarray], numbers: list[tuple]) -> pa.RecordBatch:
         rows = np.repeat(np.array(numbers, np.int64), [len(x) for x in out], axis=0)
@@ -200,9 +203,8 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
                         order = np.argsort(part, kind="stable")
                         starts = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0])
                         held = scramble(np.add.reduceat(held[order], starts) + part[order][starts].view(np.uint64))
-                    need = max(1, min(limit // 8 + 1, len(held) - limit))
                     out.append(held)
-                    numbers.append((node, n, len(s), band, need, max(0, len(held) - limit - need)))
+                    numbers.append((node, n, len(s), band, max(0, len(held) - limit - 1)))
                     total += len(held)
                 if total > SIGNATURES_AT_ONCE:
                     yield packed(out, numbers)
@@ -221,13 +223,68 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * same >= percent * (F.col("na") + F.col("nb") - same)).select("a", "b")
 
 
+def _block_links(rows: pa.Table, percent: int) -> pa.Table:
+    """``a, b``: each set of a block that reaches the similarity with one of another group, and one that it is connected to."""
+    n, c, node = (rows[x].to_numpy() for x in ("n_shingles", "c", "node"))
+    held = rows["shingles"].combine_chunks()
+    row = np.repeat(np.arange(len(n)), pc.list_value_length(held).to_numpy(zero_copy_only=False))
+    _, column, holders = np.unique(held.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row, column = row[holders[column] > 1], (np.cumsum(holders > 1) - 1)[column[holders[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    same = np.zeros((len(n), len(n)), np.int64)
+    for first in range(0, int(column.max(initial=-1)) + 1, COLUMNS_AT_ONCE):
+        some = slice(*np.searchsorted(column, (first, first + COLUMNS_AT_ONCE)))
+        has = np.zeros((len(n), COLUMNS_AT_ONCE), np.float32)
+        has[row[some], column[some] - first] = 1
+        same += (has @ has.T).astype(np.int64)
+    link = (100 * same >= percent * (n[:, None] + n - same)) & (c[:, None] != c)
+    least, before = np.arange(len(n)), None
+    while before is None or (least != before).any():
+        before = least
+        least = np.minimum(least, np.where(link, least, len(n)).min(1, initial=len(n)))
+        least = least[least]
+    moved = least != np.arange(len(n))
+    return pa.table({"a": node[moved], "b": node[least[moved]]})
+
+
+def compared_blocks(met: DataFrame) -> DataFrame:
+    """``block, node, c``: blocks of sets such that any two sets which share a signature are in one block.
+
+    ``met`` has ``signature, holders, node, n_shared, c, home``: the sets that have a signature in common with another
+    group ``c``, and the set that the signature names as their home. A set goes to the home that its most common signature names,
+    so that most edited copies of one text have the same. Each home is a host to the sets of all smaller homes that it shares a
+    signature with: hosts and guests are dealt to parts, and each part of the hosts meets each part of the guests.
+    """
+    home = F.max_by("home", F.struct("holders", "signature")).alias("home")
+    homes = save(met.groupBy("node").agg(F.first("c").alias("c"), F.first("n_shared").alias("n_shared"), home), "homes")
+    sizes = homes.groupBy("home").agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("lo"), F.max("c").alias("hi"))
+    at = met.select("signature", "node").join(homes.select("node", "home"), "node").join(sizes.select("home", "n"), "home")
+    at = at.select("signature", "home", "n").distinct()
+    larger = F.expr("n > m OR (n = m AND home >= other)")
+    pairs = at.join(at.toDF("signature", "other", "m"), "signature").filter(larger).select("home", "other").distinct()
+    pairs = pairs.join(sizes.drop("n"), "home").join(sizes.drop("n").toDF("other", "low", "high"), "other")
+    pairs = save(pairs.filter("least(lo, low) != greatest(hi, high)").select("home", "other"), "home_pairs")
+    hosts = homes.join(pairs.select("home").distinct(), "home").select("home", "node", "c", "n_shared")
+    guests = pairs.join(homes.withColumnRenamed("home", "other"), "other").select("home", "node", "c", "n_shared")
+    count = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shared") / BLOCK_SHINGLES))
+    parts = hosts.groupBy("home").agg(count.alias("i")).join(guests.groupBy("home").agg(count.alias("j")), "home")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.join(parts, "home").withColumn(own, F.pmod(F.xxhash64("node"), own))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return rows.select(F.xxhash64("home", "i", "j").alias("block"), "node", "c")
+
+    return dealt(hosts, "i", "j").unionByName(dealt(guests, "j", "i")).distinct()
+
+
 def similar_groups(docs: DataFrame, percent: int = 75, rounds: int = 1) -> DataFrame:
     """``doc_id, n_shingles, component_id``: groups of documents joined by shingle sets that are alike.
 
     Two documents link when 100 * |A & B| >= ``percent`` * |A | B|; ``component_id`` is the smallest
     ``doc_id`` reachable by links. Equal sets are one node from the start. In each of ``rounds``
-    every set is compared with one other of its signatures' groups; then all pairs that share a
-    signature but no component yet are compared, so no link is lost.
+    every set is compared with one other of its signatures' groups; then all sets that share a
+    signature but no component yet are compared in blocks, so no link is lost.
 
     Null, empty and blank texts have no shingles and link with nothing. Repeated rows stay and link.
     A null ``doc_id`` takes part and gets its group's smallest id. An empty table gives no rows.
@@ -251,38 +308,30 @@ def named_groups(docs: DataFrame, percent: int, rounds: int = 1) -> DataFrame:
     # What a great many sets hold, such as a passage that all have in common, is left to the rarer signatures.
     common = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("holders"), "signature"))
     signed = signed.withColumn("common", common).filter("common > spare")
-    signed = save(signed.select("signature", "node", "n_shingles", "n_shared", "need"), "signatures")
+    signed = save(signed.select("signature", "node", "n_shingles", "n_shared"), "signatures")
     links, label = None, None
     for turn in range(rounds + 1):
         s = signed if label is None else signed.join(label, "node", "left")
         s = s.withColumn("c", F.col("node") if label is None else F.coalesce("component", "node"))
-        s = s.select("signature", "node", "n_shingles", "n_shared", "need", "c")
-        # Two sets have no more in common than either shares with any set.
-        fits = F.expr(f"c != d AND {100 + percent} * least(n_shared, h) >= {percent} * (n_shingles + m)")
+        s = s.select("signature", "node", "n_shingles", "n_shared", "c")
+        # The pivot has least of its own, as the origin of many edited copies; map-side minima find it in groups
+        # of any size. From turn to turn it changes where several are alike.
+        own = F.floor(100 * (1 - F.col("n_shared") / F.col("n_shingles")))
+        pivot = F.struct(own, F.xxhash64("c", F.lit(turn)), "node", "n_shingles", "n_shared", "c")
+        p = s.groupBy("signature").agg(F.min(pivot).alias("p"), F.min("c").alias("lo"), F.max("c").alias("hi"), F.count(F.lit(1)).alias("holders"))
+        names = {"node": "b", "n_shingles": "m", "n_shared": "h", "c": "d"}
+        p = p.filter("lo != hi").select("signature", "holders", *(F.col(f"p.{x}").alias(y) for x, y in names.items()))
+        met = s.join(p, "signature")
         if turn < rounds:
-            # The pivot has least of its own, as the origin of many edited copies; map-side minima find it in groups
-            # of any size. From turn to turn it changes where several are alike.
-            own = F.floor(100 * (1 - F.col("n_shared") / F.col("n_shingles")))
-            pivot = F.struct(own, F.xxhash64("c", F.lit(turn)), "node", "n_shingles", "n_shared", "c")
-            p = s.groupBy("signature").agg(F.min(pivot).alias("p"), F.min("c").alias("lo"), F.max("c").alias("hi"))
-            names = {"node": "b", "n_shingles": "m", "n_shared": "h", "c": "d"}
-            p = p.filter("lo != hi").select("signature", *(F.col(f"p.{x}").alias(y) for x, y in names.items()))
-            pairs = s.join(p, "signature").filter(fits).groupBy(F.col("node").alias("a")).agg(F.mode("b").alias("b"))
+            # Two sets have no more in common than either shares with any set.
+            fits = F.expr(f"c != d AND {100 + percent} * least(n_shared, h) >= {percent} * (n_shingles + m)")
+            pairs = met.filter(fits).groupBy(F.col("node").alias("a")).agg(F.mode("b").alias("b"))
+            found = _similar(pairs, sets, percent)
         else:
-            mixed = s.groupBy("signature").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo != hi")
-            s = s.join(mixed.select("signature"), "signature")
-            held = s.groupBy("node").agg(F.array_sort(F.collect_list("signature")).alias("held"))
-            held = held.select("node", F.slice("held", 1, FIRST_SIGNATURES).alias("held"), (F.size("held") <= FIRST_SIGNATURES).alias("all"))
-            s = s.join(held, "node").select("signature", "node", "n_shingles", "n_shared", "need", "c", "held", "all")
-            other = s.toDF("signature", "b", "m", "h", "need_b", "d", "held_b", "all_b")
-            # Two sets may meet in many signatures; the least that both list brings them together. Where the lists
-            # are complete they tell whether enough is shared; where they have nothing in common, every meeting counts.
-            both = F.array_intersect("held", "held_b")
-            once = F.coalesce(F.array_min(both) == F.col("signature"), F.lit(True))
-            enough = (F.size(both) >= F.least("need", "need_b")) | ~(F.col("all") & F.col("all_b"))
-            pairs = s.join(other, "signature").filter(fits & F.expr("node < b") & once & enough)
-            pairs = pairs.select(F.col("node").alias("a"), "b").distinct()
-        found = save(_similar(pairs, sets, percent), "similar_pairs")
+            found = compared_blocks(met.select("signature", "holders", "node", "n_shared", "c", F.col("b").alias("home")))
+            found = found.join(sets, "node").select("block", "node", "c", "n_shingles", "shingles").groupBy("block")
+            found = found.applyInArrow(lambda t: _block_links(t, percent), "a long, b long").distinct()
+        found = save(found, "similar_pairs")
         if label is not None and found.isEmpty():
             continue
         links = found if links is None else links.unionByName(found)
@@ -302,8 +351,7 @@ def keep_one_per_group(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     @F.pandas_udf("long")
     def name(texts: pd.Series) -> pd.Series:
-        words = WordHashes()
-        return pd.Series([set_name(shingle_set(x, words)) for x in texts], dtype="Int64")
+        return pd.Series([set_name(shingle_set(x)) for x in texts], dtype="Int64")
 
     gone = named_groups(docs, percent).filter("doc_id != component_id").select("doc_id", F.col("node").alias("_node")).distinct()
     return docs.withColumn("_node", name("text")).join(gone, ["doc_id", "_node"], "left_anti").select(*docs.columns)
