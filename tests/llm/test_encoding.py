@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 
+from trailhead.llm import encoding
 from trailhead.llm.encoding import WordEncoder
 
 # Made up here: marks, apostrophes, special tokens, letters that lower-casing splits, and other blanks.
@@ -40,3 +42,15 @@ def test_a_word_is_encoded_once_whatever_follows_it():
     e.tokenizer = Counted()
     e.encode(["so qworble qworble, qworble. qworble!\nand qworble?"], 0)
     assert "".join(seen).count("qworble") == 1
+
+
+def test_an_idle_encoder_gives_its_table_back(monkeypatch):
+    monkeypatch.setattr(encoding, "IDLE_S", 0.2)
+    e = encoder("word_bpe_49k.json")
+    first = e.encode(["some words, some more"], 0)[0].tolist()
+    assert e.places
+    until = time.time() + 10
+    while e.places and time.time() < until:
+        time.sleep(0.05)
+    assert not e.places
+    assert e.encode(["some words, some more"], 0)[0].tolist() == first

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 
 # Between two non-blank characters a single space or line break always starts a new word for both tokenizers
 # used here, so the parts on its two sides are encoded apart with the same ids as together.
@@ -17,10 +19,14 @@ RUN = re.compile(r"\s\s")
 # So does any of these after a letter. An apostrophe may belong to the word, and ">" to a special token.
 MARKS = "!\"#$%&()*+,-./:;<=?@[\\]^`{|}~"
 WORDS_AT_ONCE = 100  # encoded as one text
+IDLE_S = 5.0  # without texts, after which a table of words is given back
 
 
 class WordEncoder:
-    """Ids of texts by a ``tokenizers`` file, from a table of words that grows up to ``max_words``."""
+    """Ids of texts by a ``tokenizers`` file, from a table of words that grows up to ``max_words``.
+
+    Spark keeps worker processes for later steps, so the table is emptied once no texts have come for ``IDLE_S``.
+    """
 
     def __init__(self, path: str, max_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -34,6 +40,7 @@ class WordEncoder:
         self.by_end = any(t.endswith("</w>") for t in vocab)
         self.edge = np.zeros(self.largest + 1, bool)
         self.edge[[k for t, k in vocab.items() if (t.endswith("</w>") if self.by_end else t.startswith("Ġ"))]] = True
+        self.lock, self.idle = threading.Lock(), None
         self._clear()
 
     def _clear(self) -> None:
@@ -93,6 +100,22 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text's followed by ``end_id``, and the texts' lengths."""
+        with self.lock:
+            if self.idle:
+                self.idle.cancel()
+            try:
+                return self._encode(texts, end_id)
+            finally:
+                self.idle = threading.Timer(IDLE_S, self._rest)
+                self.idle.daemon = True
+                self.idle.start()
+
+    def _rest(self) -> None:
+        with self.lock:
+            self._clear()
+            pa.default_memory_pool().release_unused()
+
+    def _encode(self, texts: Sequence[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.places) > self.max_words:
             self._clear()
         parts: list[str] = []

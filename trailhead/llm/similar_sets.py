@@ -27,9 +27,9 @@ from trailhead.llm.encoding import batches
 
 SHINGLE = 5
 MAX_WORDS = 200_000  # whose hashes a task remembers
-TEXT_AT_ONCE = 8_000_000  # characters whose shingles a task holds
+TEXT_AT_ONCE = 4_000_000  # characters whose shingles a task holds
 SIGNATURES_AT_ONCE = 500_000
-BLOCK_SETS, BLOCK_SHINGLES = 500, 1_000_000  # of each of the two sides that a task compares at a time
+BLOCK_SETS, BLOCK_SHINGLES = 500, 500_000  # of each of the two sides that a task compares at a time
 COLUMNS_AT_ONCE = 4096
 BUCKET_SHINGLES = 2_000_000  # that one task compares at a time
 WITNESS = 0
