@@ -10,6 +10,7 @@ from trailhead.operators import ordered
 from trailhead.operators.duplicates import mark_duplicates
 from trailhead.operators.edit import audit_time_order, track_cadence
 from trailhead.operators.points import unique_points
+from trailhead.sinks import documents as document_files
 
 
 @pytest.fixture
@@ -49,3 +50,15 @@ def test_marks_of_duplicates_are_only_unfolded_per_row(track):
     marked = mark_duplicates(rows)
     assert "lambda" not in marked._jdf.queryExecution().optimizedPlan().toString()
     assert marked.filter("dup").count() == 0 and marked.count() == 5_000
+
+
+def test_a_long_document_is_sorted_in_parts_and_written_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 200)
+    parts, write = [], document_files._write_pieces
+    monkeypatch.setattr(document_files, "_write_pieces", lambda rows, folder: parts.append(write(rows, folder)) or parts[0])
+    lines = spark.range(5_000).selectExpr("'a/long.txt' AS target", "4999 - id AS k", "concat('line ', 4999 - id) AS line")
+    index = document_files.write_line_documents(lines.repartition(3), f"{scratch}/out").collect()
+    text = "\n".join(f"line {k}" for k in range(5_000))
+    assert [tuple(r) for r in index] == [("a/long.txt", "a/long.txt", 5_000, len(text))]
+    assert document_files.read_line_documents(spark, f"{scratch}/out").first().content == text
+    assert parts[0].count() > 10 and parts[0].agg({"n_lines": "max"}).first()[0] < 1_000
