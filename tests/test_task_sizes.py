@@ -7,7 +7,7 @@ import re
 import pytest
 
 from trailhead.operators import ordered
-from trailhead.operators.duplicates import mark_duplicates
+from trailhead.operators.duplicates import duplicate_suspects, mark_duplicates
 from trailhead.operators.edit import audit_time_order, track_cadence
 from trailhead.operators.points import unique_points
 from trailhead.sinks import documents as document_files
@@ -62,3 +62,11 @@ def test_a_long_document_is_sorted_in_parts_and_written_whole(spark, scratch, mo
     assert [tuple(r) for r in index] == [("a/long.txt", "a/long.txt", 5_000, len(text))]
     assert document_files.read_line_documents(spark, f"{scratch}/out").first().content == text
     assert parts[0].count() > 10 and parts[0].agg({"n_lines": "max"}).first()[0] < 1_000
+
+
+def test_coverage_is_worked_out_once_for_its_suspects(spark):
+    """Coverage made by a join: the suspects need no second one."""
+    sets = spark.createDataFrame([(1, "a", 1.0), (1, "b", 0.2), (2, "a", 0.9), (2, "c", 0.1)], "set_id long, file string, cover double")
+    found = duplicate_suspects(sets)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.set_id, r.file) for r in found.collect()) == [(1, "a"), (1, "b")]
