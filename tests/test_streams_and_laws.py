@@ -41,6 +41,8 @@ def test_counts_stand_after_a_crash_before_the_commit(spark, data_dir, scratch):
     out = f"{scratch}/out"
     want = sorted(streams.history_daily_counts_stream(spark, f"{scratch}/arrivals", out).collect())
     os.rename(f"{out}/checkpoint/commits/0", f"{scratch}/commit")
+    if os.path.exists(f"{out}/checkpoint/commits/.0.crc"):  # a batch without a commit has no checksum of one either
+        os.rename(f"{out}/checkpoint/commits/.0.crc", f"{scratch}/checksum")
     assert sorted(streams.history_daily_counts_stream(spark, f"{scratch}/arrivals", out).collect()) == want
     valid = history.normalize_history(raw).limit(1).select((F.unix_millis("time") + 1).cast("string").alias("t"), "subject").first()
     late = raw.filter((F.col("latitudeE7") != 0) & (F.col("longitudeE7") != 0) & (F.abs("latitudeE7") < 800_000_000)).limit(1)
